@@ -15,18 +15,21 @@ def slope_sql(rise: str, run: str) -> str:
     return f"greatest(-100.0, least(100.0, CASE WHEN {run} <> 0 THEN {rise} / {run} * 100 ELSE 0.0 END))"
 
 
-# Distinct sample records with NaN as NULL.
-DISTINCT_SAMPLES_CTE = f"""distinct_samples AS (
+def distinct_samples_cte(source: str = "ride_samples") -> str:
+    """Distinct sample records of ``source`` with NaN as NULL."""
+    return f"""distinct_samples AS (
   SELECT DISTINCT activity_id, athlete_id, seq, "timestamp",
     {nan_null('distance')} AS distance, {nan_null('altitude')} AS altitude,
     {nan_null('temperature')} AS temperature, {nan_null('power')} AS power, {nan_null('grade')} AS grade,
     heart_rate, cadence, {nan_null('speed')} AS speed,
     {nan_null('position_lat')} AS position_lat, {nan_null('position_long')} AS position_long
-  FROM ride_samples
+  FROM {source}
 )"""
 
-# Per-sample ride geometry over distinct records.
-SAMPLE_GEOMETRY_CTE = DISTINCT_SAMPLES_CTE + f""",
+
+def sample_geometry_cte(source: str = "ride_samples") -> str:
+    """Per-sample ride geometry over the distinct records of ``source``."""
+    return distinct_samples_cte(source) + f""",
 filled_samples AS (
   SELECT activity_id, athlete_id, seq, "timestamp", temperature,
     coalesce(distance, 0.0) AS distance, coalesce(altitude, 0.0) AS altitude
@@ -47,6 +50,10 @@ sample_geometry AS (
   SELECT *, {SLOPE_BAND_CASE.format(s='slope')} AS slope_color FROM sloped_samples
 )"""
 
+
+DISTINCT_SAMPLES_CTE = distinct_samples_cte()
+SAMPLE_GEOMETRY_CTE = sample_geometry_cte()
+
 # The prepared daily wellness table.
 PREPARED_WELLNESS_CTE = f"""wellness_versions AS (
   SELECT athlete_id, CAST(id AS DATE) AS date, updated, {nan_null('ctl')} AS ctl, {nan_null('atl')} AS atl,
@@ -78,14 +85,17 @@ prepared_wellness AS (
 )"""
 
 
-def ride_summary_sql(weight: str) -> str:
-    """Reference SQL of the ride summary with band shares weighted by ``weight``."""
+def ride_summary_sql(weight: str, source: str = "ride_samples", prelude: str = "") -> str:
+    """Reference SQL of the ride summary with band shares weighted by ``weight``.
+
+    ``prelude`` may define ``source`` as extra CTEs (ending with a comma).
+    """
     band_sums = ",\n    ".join(
         f"sum(CASE WHEN slope_color = '{b}' THEN {weight} ELSE 0.0 END) AS w_{b}" for b in BANDS)
     ride_sums = ",\n    ".join(f"sum(w_{b}) OVER (PARTITION BY activity_id) AS r_{b}" for b in BANDS)
     total = " + ".join(f"r_{b}" for b in BANDS)
     shares = ",\n  ".join(f"CASE WHEN ({total}) <> 0 THEN r_{b} / ({total}) END AS {b}_pct" for b in BANDS)
-    return f"""WITH {SAMPLE_GEOMETRY_CTE},
+    return f"""WITH {prelude}{sample_geometry_cte(source)},
 {PREPARED_WELLNESS_CTE},
 ride_days AS (
   SELECT activity_id, athlete_id, CAST("timestamp" AS DATE) AS date,
