@@ -19,6 +19,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 wall-clock time to ``ts`` (a ``TIMESTAMP_NTZ``)."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
+
+
 def epoch_millis_to_wall_clock(millis: Column) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ`` (no zone shift)."""
     return F.timestamp_add("MILLISECOND", millis.cast("long"), F.expr(_EPOCH_NTZ))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from velotrail.constants import REQUIRED_SAMPLE_COLUMNS, SLOPE_BANDS, WELLNESS_CONTEXT
 from velotrail.functions.terrain import positive_part, slope_band, slope_pct
 from velotrail.functions.timeparts import seconds_between
-from velotrail.operators.series import running, series_window, whole
+from velotrail.operators import spans
+from velotrail.operators.series import series_window
 from velotrail.sources.tables import require_columns
 
 RIDE = ("activity_id",)
@@ -51,23 +52,25 @@ def tag_samples(samples: DataFrame) -> DataFrame:
     })
 
 
-def sample_geometry(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per sample: zero-filled odometer and altitude, their differences, slope, band and elapsed seconds.
+def sample_geometry(samples: DataFrame, keep: Sequence[str] = (), span_seconds: int = spans.SPAN_SECONDS) -> DataFrame:
+    """Per distinct sample: zero-filled odometer and altitude, their differences, slope, band and elapsed seconds.
 
-    Input must hold one row per record (see ``drop_repeated_records``).
+    Repeated records are dropped first. The work runs per ride and time span (see
+    ``velotrail.operators.spans``), with the previous sample and the ride's start
+    carried across span boundaries.
     """
     require_columns(samples, REQUIRED_SAMPLE_COLUMNS, "samples")
-    w = ride_window()
-    base = samples.select(
-        "activity_id", "seq", "timestamp", *keep,
+    records = spans.distinct_records(samples, span_seconds).select(
+        "activity_id", "seq", "timestamp", spans.SPAN, *keep,
         F.coalesce(F.col("distance"), F.lit(0.0)).alias("distance"),
         F.coalesce(F.col("altitude"), F.lit(0.0)).alias("altitude"),
     )
-    geom = base.select(
-        "*",
-        F.coalesce(F.col("distance") - F.lag("distance").over(w), F.lit(0.0)).alias("distance_diff"),
-        F.coalesce(F.col("altitude") - F.lag("altitude").over(w), F.lit(0.0)).alias("altitude_diff"),
-        seconds_between(F.first("timestamp").over(running(w)), F.col("timestamp")).alias("elapsed_seconds"),
+    linked = spans.with_previous(records, ["distance", "altitude"], ride_start="__ride_start")
+    geom = linked.select(
+        "activity_id", "seq", "timestamp", *keep, "distance", "altitude",
+        F.coalesce(F.col("distance") - F.col("__prev_distance"), F.lit(0.0)).alias("distance_diff"),
+        F.coalesce(F.col("altitude") - F.col("__prev_altitude"), F.lit(0.0)).alias("altitude_diff"),
+        seconds_between(F.col("__ride_start"), F.col("timestamp")).alias("elapsed_seconds"),
     )
     geom = geom.withColumn("slope", slope_pct(F.col("altitude_diff"), F.col("distance_diff")))
     return geom.withColumn("slope_color", slope_band(F.col("slope")))
@@ -122,8 +125,7 @@ def summarize_rides(samples: DataFrame, wellness: DataFrame, weight: str = "dist
     The join to wellness happens after aggregation, on one row per ride and day.
     """
     require_columns(samples, REQUIRED_SAMPLE_COLUMNS, "samples")
-    records = drop_repeated_records(samples)
-    geometry = sample_geometry(records, keep=("athlete_id", "temperature"))
+    geometry = sample_geometry(samples, keep=("athlete_id", "temperature"))
     days = ride_day_totals(geometry, weight)
     context = wellness.select("athlete_id", "date", "atl_start", "ctl_start", "watt_kg")
     joined = days.join(context, ["athlete_id", "date"], "inner")
@@ -216,9 +218,12 @@ def daily_activity_estimates(samples: DataFrame, relative_error: float = 0.01) -
     )
 
 
-def fill_sensor_gaps(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Forward- then back-fill each sensor column within its ride; values never cross rides."""
-    w = ride_window()
-    fills = {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(running(w)),
-                           F.first(c, ignorenulls=True).over(whole(w))) for c in columns}
-    return records.withColumns(fills)
+def fill_sensor_gaps(samples: DataFrame, columns: Sequence[str], span_seconds: int = spans.SPAN_SECONDS) -> DataFrame:
+    """Distinct records with each sensor column forward- then back-filled within its ride.
+
+    Values never cross rides. The fill runs per ride and time span, with the last
+    known and first known values carried across span boundaries. Pass only the
+    columns the result needs: the span table reads all of them.
+    """
+    records = spans.distinct_records(samples, span_seconds)
+    return spans.fill_gaps(records, columns).drop(spans.SPAN)

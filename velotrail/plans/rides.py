@@ -53,8 +53,7 @@ FROM distinct_samples"""
 
 def ride_sample_geometry(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct sample: step, climb, slope, slope band and elapsed seconds within its ride."""
-    records = rides.drop_repeated_records(read_samples(spark, base))
-    geom = rides.sample_geometry(records)
+    geom = rides.sample_geometry(read_samples(spark, base))
     return geom.select("activity_id", "seq", "timestamp", "elapsed_seconds", "distance", "distance_diff",
                        "altitude", "altitude_diff", "slope", "slope_color")
 
@@ -162,8 +161,7 @@ def approx_daily_activity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def athlete_weekly_volume(spark: SparkSession, base: str) -> DataFrame:
     """Per athlete and week: rides, distance, duration and climbing, each ride in its first sample's week."""
-    records = rides.drop_repeated_records(read_samples(spark, base))
-    return rides.weekly_volume(rides.sample_geometry(records, keep=("athlete_id",)))
+    return rides.weekly_volume(rides.sample_geometry(read_samples(spark, base), keep=("athlete_id",)))
 
 
 ATHLETE_WEEKLY_VOLUME_SQL = f"""WITH {SAMPLE_GEOMETRY_CTE},
@@ -180,8 +178,7 @@ FROM per_ride GROUP BY athlete_id, week"""
 
 def terrain_mix_by_athlete(spark: SparkSession, base: str) -> DataFrame:
     """Per athlete: share of forward distance in each slope band over all recorded rides."""
-    records = rides.drop_repeated_records(read_samples(spark, base))
-    return rides.terrain_mix(rides.sample_geometry(records, keep=("athlete_id",)))
+    return rides.terrain_mix(rides.sample_geometry(read_samples(spark, base), keep=("athlete_id",)))
 
 
 TERRAIN_MIX_BY_ATHLETE_SQL = f"""WITH {SAMPLE_GEOMETRY_CTE}
@@ -198,8 +195,8 @@ FILLED_SENSORS = ("power", "temperature", "altitude", "distance", "grade", "hear
 
 def fill_sensor_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Distinct samples with each sensor gap filled from the nearest earlier, else later, value of its ride."""
-    records = rides.drop_repeated_records(read_samples(spark, base))
-    out = rides.fill_sensor_gaps(records, FILLED_SENSORS)
+    samples = read_samples(spark, base).select("activity_id", "seq", "timestamp", *FILLED_SENSORS)
+    out = rides.fill_sensor_gaps(samples, FILLED_SENSORS)
     return out.select("activity_id", "seq", "timestamp", *FILLED_SENSORS)
 
 
