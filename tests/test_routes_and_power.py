@@ -83,3 +83,52 @@ def test_fill_sensor_gaps_never_crosses_rides(spark):
     out = {(r.activity_id, r.seq): r for r in rides.fill_sensor_gaps(samples, ["power", "temperature"]).collect()}
     assert out[("a", 0)].power == 5.0 and out[("a", 1)].temperature == 20.0
     assert out[("b", 0)].power is None and out[("b", 0)].temperature is None
+
+
+def long_rides(spark):
+    """Two rides with pauses, copies, missing and back-in-time readings; ride b crosses midnight."""
+    rows = []
+    for ride, athlete, start in (("a", 1, dt.datetime(2024, 5, 1, 9, 59, 20)),
+                                 ("b", 2, dt.datetime(2024, 5, 1, 23, 59, 10))):
+        t = start
+        for seq in range(90):
+            t += dt.timedelta(seconds=-2 if seq % 23 == 7 else (1 if seq % 9 else 41))
+            power_w = None if seq % 7 in (0, 1) or seq < 3 else 100.0 + (seq * 37) % 90
+            altitude = None if seq % 11 == 5 else 500.0 + (seq % 6) * 2.5
+            grade = None if seq % 13 == 4 else (seq % 5) - 2.0
+            distance = None if seq < 2 else 7.0 * seq - (500.0 if seq == 60 else 0.0)
+            temperature = None if ride == "b" and seq < 50 else 18.0 + seq % 3
+            row = (ride, athlete, seq, t, distance, altitude, temperature, power_w, grade)
+            rows.append(row)
+            if seq % 10 == 3:
+                rows.append(row)
+    return conform_samples(spark.createDataFrame(rows, SAMPLES))
+
+
+def day_context(spark):
+    rows = [(1, dt.date(2024, 5, 1), 25.0, 30.0, 2.0), (1, dt.date(2024, 4, 30), 24.0, 29.0, None),
+            (2, dt.date(2024, 5, 2), 40.0, 50.0, 3.0)]
+    return spark.createDataFrame(rows, "athlete_id long, date date, atl_start double, ctl_start double, "
+                                       "watt_kg double")
+
+
+@pytest.mark.parametrize("seconds", [1, 5, 30, 86400])
+def test_power_features_by_span_equal_whole_ride_windows(spark, seconds):
+    samples = long_rides(spark)
+    wellness = day_context(spark)
+    full = wellness.withColumns({c: F.lit(None).cast("double") for c in ("atl", "ctl", "weight", "eftp")})
+    enriched = rides.attach_wellness(rides.drop_repeated_records(samples), full)
+    expected = power.power_features(enriched)
+    got = power.power_features_by_span(samples.repartition(3, "seq"), wellness, span_seconds=seconds)
+    assert got.columns == expected.columns
+    exp = {(r.activity_id, r.seq): r for r in expected.collect()}
+    out = {(r.activity_id, r.seq): r for r in got.collect()}
+    assert set(out) == set(exp) and len(out) > 150
+    for key, row in exp.items():
+        for c in expected.columns[3:]:
+            assert out[key][c] == pytest.approx(row[c], rel=1e-9, abs=1e-9), (key, c)
+
+
+def test_power_features_by_span_rejects_spans_across_days(spark):
+    with pytest.raises(ValueError):
+        power.power_features_by_span(long_rides(spark), day_context(spark), span_seconds=7)

@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrail.constants import POWER_FEATURES, POWER_LABEL
+from velotrail.functions.terrain import positive_part
+from velotrail.operators import spans
 from velotrail.operators.quality import assert_finite
 from velotrail.operators.rides import drop_repeated_records, ride_window
 from velotrail.operators.series import delta, filled, interpolate, rolling_mean, running
@@ -62,6 +64,65 @@ def power_features(enriched: DataFrame, events: DataFrame | None = None, gaps: s
     return assert_finite(complete, [*POWER_FEATURES, POWER_LABEL], "power features")
 
 
+_SPAN_INPUT = ("activity_id", "seq", "timestamp", "distance", "altitude", "grade", "temperature", "power")
+_CONTEXT = ("atl_start", "ctl_start", "watt_kg")
+
+
+def _span_context(samples: DataFrame, wellness: DataFrame, events: DataFrame | None, seconds: int) -> DataFrame:
+    """Per ride and span: the rider's starting loads and watts per kilogram, gaps filled along the ride.
+
+    Built from a partial aggregate of the sample scan (three columns), so it costs no
+    exchange of the samples. A span lies within one day, so the day's wellness applies
+    to all of it; filling by span order equals filling by sample order. Rides a
+    calendar event claims are left out here, which drops their samples in the join.
+    """
+    keyed = samples.select("activity_id", "athlete_id", spans.span_of(F.col("timestamp"), seconds).alias(spans.SPAN),
+                           F.to_date("timestamp").alias("date"))
+    days = keyed.groupBy("activity_id", spans.SPAN).agg(F.min("athlete_id").alias("athlete_id"),
+                                                       F.min("date").alias("date"))
+    if events is not None:
+        days = exclude_planned(days, events)
+    ctx = days.join(wellness.select("athlete_id", "date", *_CONTEXT), ["athlete_id", "date"], "left")
+    order = spans.spans_in_order()
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ctx.select("activity_id", spans.SPAN, *[
+        F.coalesce(F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(every)).alias(c)
+        for c in _CONTEXT])
+
+
+def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: DataFrame | None = None,
+                           span_seconds: int = spans.SPAN_SECONDS) -> DataFrame:
+    """The same rows as ``power_features`` with gaps carried forward, computed per ride and time span.
+
+    ``samples`` are typed with NaN as NULL (repeats allowed); ``wellness`` is the
+    prepared daily table. The samples are shuffled once, on ``(activity_id, span)``;
+    differences, the running ascent, gap fills and rolling means carry what they need
+    from earlier spans through small per-span tables (see ``velotrail.operators.spans``),
+    so no task holds more than one span of one ride. Each ride is taken to belong to
+    one athlete. ``span_seconds`` must divide a day.
+    """
+    if 86400 % span_seconds:
+        raise ValueError("span_seconds must divide 86400 so that a span lies within one day")
+    records = spans.distinct_records(samples.select(*_SPAN_INPUT), span_seconds)
+    linked = spans.with_previous(records, ["altitude", "distance", "grade"])
+    base = linked.select(
+        "activity_id", spans.SPAN, "seq", "timestamp", "grade", "temperature", "power",
+        F.col("distance").alias("distance_meters"),
+        (F.col("altitude") - F.col("__prev_altitude")).alias("altitude_diff"),
+        (F.col("distance") - F.col("__prev_distance")).alias("distance_diff"),
+        F.coalesce(F.col("grade") - F.col("__prev_grade"), F.lit(0.0)).alias("grade_diff"),
+    )
+    climbed = spans.running_sum(base, positive_part(F.col("altitude_diff")), "ascent_meters").drop("altitude_diff")
+    context = _span_context(samples, wellness, events, span_seconds)
+    with_context = climbed.join(context, ["activity_id", spans.SPAN], "inner")
+    gapless = spans.fill_gaps(with_context, ["grade", "distance_meters", "temperature", "distance_diff", "power"])
+    smoothed = spans.rolling_means(gapless, {
+        POWER_LABEL: ("power", 5), "grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)})
+    complete = smoothed.select(*FEATURE_COLUMNS).na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
+    return assert_finite(complete, [*POWER_FEATURES, POWER_LABEL], "power features")
+
+
 CURVE_DURATIONS = (5, 30, 60, 300, 1200)
 CYCLING_TYPES = ("Ride", "VirtualRide")
 
