@@ -132,3 +132,24 @@ def test_power_features_by_span_equal_whole_ride_windows(spark, seconds):
 def test_power_features_by_span_rejects_spans_across_days(spark):
     with pytest.raises(ValueError):
         power.power_features_by_span(long_rides(spark), day_context(spark), span_seconds=7)
+
+
+@pytest.mark.parametrize(("seconds", "length"), [(1, 1), (5, 4), (1, 37), (60, 37)])
+def test_span_windows_equal_whole_ride_windows(spark, seconds, length):
+    from velotrail.constants import POWER_FEATURES, POWER_LABEL
+    from velotrail.operators import series, spans
+
+    features = power.power_features_by_span(long_rides(spark), day_context(spark), span_seconds=seconds,
+                                            keep_span=True)
+    plain = features.drop(spans.SPAN)
+    cases = [
+        (spans.training_windows(features, length, POWER_FEATURES, POWER_LABEL),
+         series.training_windows(plain, length, POWER_FEATURES, POWER_LABEL)),
+        (spans.inference_windows(features, length, POWER_FEATURES),
+         series.inference_windows(plain, length, POWER_FEATURES)),
+    ]
+    for got, expected in cases:
+        assert got.columns == expected.columns
+        rows = sorted(got.collect())
+        assert rows == sorted(expected.collect())
+        assert len(rows) > 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrail.constants import POWER_FEATURES, POWER_LABEL
@@ -91,35 +91,129 @@ def _span_context(samples: DataFrame, wellness: DataFrame, events: DataFrame | N
         for c in _CONTEXT])
 
 
+# Raw columns filled along the ride, and the rolling means over filled values: output -> (column, rows).
+_SPAN_FILLED = ("grade", "distance", "temperature", "power")
+_SPAN_MEANS = {POWER_LABEL: ("power", 5), "grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)}
+
+
+def _span_rows(records: DataFrame) -> DataFrame:
+    """First pass inside each span: local differences, climbing, forward fills and the tails of filled values."""
+    w = spans.span_window()
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lagged = records.select(
+        "*", F.row_number().over(w).alias("__p"),
+        (F.col("altitude") - F.lag("altitude").over(w)).alias("__ad"),
+        (F.col("distance") - F.lag("distance").over(w)).alias("__dd"),
+        (F.col("grade") - F.lag("grade").over(w)).alias("__gd"))
+    filled = lagged.select(
+        "*", F.sum(positive_part(F.col("__ad"))).over(run).alias("__asc"),
+        F.last("__dd", ignorenulls=True).over(run).alias("__ff_dd"),
+        *[F.last(c, ignorenulls=True).over(run).alias(f"__ff_{c}") for c in _SPAN_FILLED])
+    return filled.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("activity_id", spans.SPAN)))
+
+
+def _span_tail(c: str, k: int) -> Column:
+    """Aggregate: the span's last ``k - 1`` forward-filled values of ``c`` in order, NULLs kept."""
+    last_rows = F.col("__p") > F.col("__n") - F.lit(k - 1)
+    picked = F.collect_list(F.when(last_rows, F.struct(F.col("__p").alias("p"),
+                                                       F.col(f"__ff_{c}").cast("double").alias("v"))))
+    return F.transform(F.array_sort(picked), lambda x: F.struct(x["v"].alias("v")))
+
+
+def _filled_with(fill: Column):
+    """An element function for ``transform``: the element's ``v``, or ``fill`` where it is NULL."""
+    return lambda x: F.struct(F.coalesce(x["v"], fill).alias("v"))
+
+
+def _span_carries(rows: DataFrame, context: DataFrame) -> DataFrame:
+    """Per ride and span, everything its rows need from earlier spans, from one aggregate of the first pass."""
+    order = F.struct("timestamp", "seq")
+    ends = F.struct("altitude", "distance", "grade")
+    known = {c: F.when(F.col(c).isNotNull(), order) for c in (*_SPAN_FILLED, "__dd")}
+    agg = rows.groupBy("activity_id", spans.SPAN).agg(
+        F.max_by(spans._reading_all(ends, rows), order)["v"].alias("__last"),
+        F.min_by(ends, order).alias("__first"),
+        F.max_by("__asc", order).alias("__asc_local"),
+        *[F.max_by(c, known[c]).alias(f"__lastnn_{c}") for c in known],
+        *[F.min_by(c, known[c]).alias(f"__firstnn_{c}") for c in known],
+        *[_span_tail(c, k).alias(f"__tail_{out}") for out, (c, k) in _SPAN_MEANS.items()])
+    agg = agg.join(context, ["activity_id", spans.SPAN], "inner")
+    ride = spans.spans_in_order()
+    before = ride.rowsBetween(Window.unboundedPreceding, -1)
+    every = ride.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = F.lag("__last").over(ride)
+    first_diffs = agg.select(
+        "*", *[(F.col("__first")[c] - prev[c]).alias(f"__fd_{c}") for c in ("altitude", "distance", "grade")])
+    # The span's first and last known step: its first row's step comes from the previous span.
+    first_diffs = first_diffs.withColumns({
+        "__span_asc": F.col("__asc_local") + positive_part(F.col("__fd_altitude")),
+        "__firstnn_step": F.coalesce(F.col("__fd_distance"), F.col("__firstnn___dd")),
+        "__lastnn_step": F.coalesce(F.col("__lastnn___dd"), F.col("__fd_distance"))})
+    carried = first_diffs.select(
+        "*", F.coalesce(F.sum("__span_asc").over(before), F.lit(0.0)).alias("__asc_carry"),
+        *[F.last(f"__lastnn_{c}", ignorenulls=True).over(before).alias(f"__fwd_{c}")
+          for c in (*_SPAN_FILLED, "step")],
+        *[F.first(f"__firstnn_{c}", ignorenulls=True).over(every).alias(f"__back_{c}")
+          for c in (*_SPAN_FILLED, "step")])
+    # Leading gaps in a span's tail take the value carried into that span.
+    tails = {}
+    for out, (c, _) in _SPAN_MEANS.items():
+        fill = F.coalesce(F.col(f"__fwd_{c}"), F.col(f"__back_{c}"))
+        tails[f"__tail_{out}"] = F.transform(F.col(f"__tail_{out}"), _filled_with(fill))
+    carried = carried.withColumns(tails)
+    gathered = {}
+    for out, (_, k) in _SPAN_MEANS.items():
+        gathered[f"__carry_{out}"] = F.flatten(F.collect_list(f"__tail_{out}").over(ride.rowsBetween(-(k - 1), -1)))
+    keep = ["__fd_altitude", "__fd_distance", "__fd_grade", "__asc_carry", *_CONTEXT,
+            *[f"__fwd_{c}" for c in (*_SPAN_FILLED, "step")], *[f"__back_{c}" for c in (*_SPAN_FILLED, "step")]]
+    return carried.select("activity_id", spans.SPAN, *keep, *[v.alias(n) for n, v in gathered.items()])
+
+
 def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: DataFrame | None = None,
-                           span_seconds: int = spans.SPAN_SECONDS) -> DataFrame:
+                           span_seconds: int = spans.SPAN_SECONDS, keep_span: bool = False) -> DataFrame:
     """The same rows as ``power_features`` with gaps carried forward, computed per ride and time span.
 
     ``samples`` are typed with NaN as NULL (repeats allowed); ``wellness`` is the
-    prepared daily table. The samples are shuffled once, on ``(activity_id, span)``;
-    differences, the running ascent, gap fills and rolling means carry what they need
-    from earlier spans through small per-span tables (see ``velotrail.operators.spans``),
-    so no task holds more than one span of one ride. Each ride is taken to belong to
-    one athlete. ``span_seconds`` must divide a day.
+    prepared daily table. The samples are shuffled once, on ``(activity_id, span)``.
+    A first window pass inside each span computes local differences, climbing,
+    forward fills and the tails of filled values; one aggregate of it per span, with
+    windows over the span table, gives what each span needs from earlier ones
+    (previous sample, climbing so far, last and first known values, the last values
+    for the rolling means, the day's context). One join brings that back and a second
+    window pass computes the rolling means. No task holds more than one span of one
+    ride. Each ride is taken to belong to one athlete. ``span_seconds`` must divide a
+    day. With ``keep_span`` the span column stays, so later per-span windows
+    (``spans.training_windows``) need no new exchange.
     """
     if 86400 % span_seconds:
         raise ValueError("span_seconds must divide 86400 so that a span lies within one day")
     records = spans.distinct_records(samples.select(*_SPAN_INPUT), span_seconds)
-    linked = spans.with_previous(records, ["altitude", "distance", "grade"])
-    base = linked.select(
-        "activity_id", spans.SPAN, "seq", "timestamp", "grade", "temperature", "power",
-        F.col("distance").alias("distance_meters"),
-        (F.col("altitude") - F.col("__prev_altitude")).alias("altitude_diff"),
-        (F.col("distance") - F.col("__prev_distance")).alias("distance_diff"),
-        F.coalesce(F.col("grade") - F.col("__prev_grade"), F.lit(0.0)).alias("grade_diff"),
-    )
-    climbed = spans.running_sum(base, positive_part(F.col("altitude_diff")), "ascent_meters").drop("altitude_diff")
-    context = _span_context(samples, wellness, events, span_seconds)
-    with_context = climbed.join(context, ["activity_id", spans.SPAN], "inner")
-    gapless = spans.fill_gaps(with_context, ["grade", "distance_meters", "temperature", "distance_diff", "power"])
-    smoothed = spans.rolling_means(gapless, {
-        POWER_LABEL: ("power", 5), "grade_5s_avg": ("grade", 5), "grade_30s_avg": ("grade", 30)})
-    complete = smoothed.select(*FEATURE_COLUMNS).na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
+    rows = _span_rows(records)
+    carries = _span_carries(rows, _span_context(samples, wellness, events, span_seconds))
+    joined = rows.join(carries, ["activity_id", spans.SPAN], "inner")
+    first = F.col("__p") == 1
+    step = F.when(first, F.col("__fd_distance")).otherwise(F.col("__dd"))
+    values = {
+        "ascent_meters": F.col("__asc_carry") + positive_part(F.col("__fd_altitude")) + F.col("__asc"),
+        "distance_diff": F.coalesce(step, F.col("__ff_dd"), F.col("__fd_distance"), F.col("__fwd_step"),
+                                    F.col("__back_step")),
+        "grade_diff": F.coalesce(F.when(first, F.col("__fd_grade")).otherwise(F.col("__gd")), F.lit(0.0)),
+        **{c: F.coalesce(F.col(c), F.col(f"__ff_{c}"), F.col(f"__fwd_{c}"), F.col(f"__back_{c}"))
+           for c in _SPAN_FILLED},
+    }
+    gapless = joined.withColumns(values).withColumnRenamed("distance", "distance_meters")
+    w = spans.span_window()
+    means = {}
+    for out, (c, k) in _SPAN_MEANS.items():
+        frame = w.rowsBetween(-(k - 1), Window.currentRow)
+        total = F.coalesce(F.sum(c).over(frame), F.lit(0.0))
+        count = F.count(c).over(frame)
+        t_sum, t_cnt = spans._tail_sum_count(
+            F.coalesce(F.col(f"__carry_{out}"), F.array().cast("array<struct<v:double>>")), F.lit(k) - F.col("__p"))
+        means[out] = F.when(count + t_cnt > 0, (total + t_sum) / (count + t_cnt))
+    smoothed = gapless.withColumns(means)
+    columns = [*FEATURE_COLUMNS, spans.SPAN] if keep_span else list(FEATURE_COLUMNS)
+    complete = smoothed.select(*columns).na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
     return assert_finite(complete, [*POWER_FEATURES, POWER_LABEL], "power features")
 
 

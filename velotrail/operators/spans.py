@@ -198,3 +198,71 @@ def rolling_means(records: DataFrame, specs: dict[str, tuple[str, int]]) -> Data
         means[out] = F.when(count > 0, total / count)
     helpers = [n for n in local.columns if n.startswith("__rm_")]
     return local.withColumns(means).drop(*helpers)
+
+
+def trailing_arrays(records: DataFrame, value: Column, first: int, last: int, out: str) -> DataFrame:
+    """Adds ``out``: ``value`` over the ride's samples ``first .. last`` relative to each one, in order.
+
+    ``last`` is 0 or -1 and ``first <= last``. Near the start of a ride the array is shorter.
+    ``records`` are read twice (rows and span tails); pass a checkpointed or written
+    table when they are expensive to compute.
+    One window per span collects ``first .. 0``; the samples before the span come from
+    the last ``-first`` values of earlier spans, kept per span and gathered over up to
+    ``-first`` preceding spans (each holds at least one sample).
+    """
+    if not (last in (0, -1) and first <= last):
+        raise ValueError("trailing arrays need last in (0, -1) and first <= last")
+    keep = -first
+    w = span_window()
+    if keep == 0:
+        return records.withColumn(out, F.array(value))
+    positioned = records.withColumns({
+        "__ta_pos": F.row_number().over(w),
+        "__ta_n": F.count(F.lit(1)).over(Window.partitionBy(RIDE, SPAN)),
+    })
+    local = positioned.withColumn("__ta_all", F.collect_list(value).over(w.rowsBetween(first, Window.currentRow)))
+    # The span table needs only each span's last ``keep`` values, not a window array per row.
+    last_rows = F.col("__ta_pos") > F.col("__ta_n") - F.lit(keep)
+    picked = F.array_sort(F.collect_list(F.when(last_rows, F.struct(F.col("__ta_pos").alias("p"),
+                                                                    value.alias("v")))))
+    spans = positioned.groupBy(RIDE, SPAN).agg(F.transform(picked, lambda x: x["v"]).alias("__ta_tail"))
+    gathered = F.flatten(F.collect_list("__ta_tail").over(spans_in_order().rowsBetween(-keep, -1)))
+    carries = spans.select(RIDE, SPAN, gathered.alias("__ta_carry"))
+    joined = local.join(carries, [RIDE, SPAN], "left")
+    carry = F.col("__ta_carry")
+    size = F.coalesce(F.size(carry), F.lit(0))
+    # Positions are 1-based within the span; position q <= 0 is element size + q of the carry.
+    start = F.col("__ta_pos") + F.lit(first)
+    end = F.least(F.col("__ta_pos") + F.lit(last), F.lit(0))
+    lo = F.greatest(size + start, F.lit(1))
+    length = size + end - lo + F.lit(1)
+    before = F.when((start <= 0) & (length > 0), F.slice(carry, lo, length))
+    inside = F.col("__ta_all") if last == 0 else F.slice(F.col("__ta_all"), 1, F.size("__ta_all") - 1)
+    result = F.when(before.isNull(), inside).otherwise(F.concat(before, inside))
+    return joined.withColumn(out, result).drop("__ta_pos", "__ta_n", "__ta_all", "__ta_carry")
+
+
+def training_windows(df: DataFrame, length: int, features: Sequence[str], label: str,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Sample ``i`` (``i >= length`` in its ride) with the features of samples ``i-length .. i-1`` and its label.
+
+    The same rows as ``series.training_windows`` over rides, computed per ride and span;
+    ``df`` carries its span column.
+    """
+    row = F.array(*[F.col(f).cast("double") for f in features])
+    out = trailing_arrays(df, row, -length, -1, "window")
+    return out.filter(F.size("window") == length).select(
+        F.col(RIDE), F.col("seq").alias("end_seq"), "window", F.col(label).cast("double").alias("label"),
+        *[F.col(k) for k in keep])
+
+
+def inference_windows(df: DataFrame, length: int, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Sample ``i`` (``i >= length - 1`` in its ride) with the features of samples ``i-length+1 .. i``.
+
+    The same rows as ``series.inference_windows`` over rides, computed per ride and span;
+    ``df`` carries its span column.
+    """
+    row = F.array(*[F.col(f).cast("double") for f in features])
+    out = trailing_arrays(df, row, -(length - 1), 0, "window")
+    return out.filter(F.size("window") == length).select(
+        F.col(RIDE), F.col("seq").alias("end_seq"), *[F.col(k) for k in keep], "window")

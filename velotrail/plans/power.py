@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotrail.constants import POWER_FEATURES, POWER_LABEL
 from velotrail.ml import scale, split
-from velotrail.operators import power, series
+from velotrail.operators import power, spans
 from velotrail.plans.rides import enriched_samples, prepared_wellness
 from velotrail.plans.sql_parts import DISTINCT_SAMPLES_CTE, PREPARED_WELLNESS_CTE
+from velotrail.session import shared_dir
 from velotrail.sources.tables import read_samples, read_table
 
 WINDOW_LENGTH = 37
@@ -26,6 +27,19 @@ def feature_rows(spark: SparkSession, base: str, gaps: str = "fill") -> DataFram
     return power.power_features(enriched_samples(spark, base), events, gaps=gaps)
 
 
+def spanned_feature_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Carried-forward power features with their span column, checkpointed for per-span windows.
+
+    The windows read the features twice (rows and per-span tails). A reliable
+    checkpoint under ``spark.checkpoint.dir`` computes them once and keeps their
+    ``(activity_id, span)`` partitioning, so the windows need no new exchange.
+    """
+    shared_dir(spark)
+    features = power.power_features_by_span(read_samples(spark, base), prepared_wellness(spark, base),
+                                            read_table(spark, base, "calendar_events"), keep_span=True)
+    return features.checkpoint(eager=True)
+
+
 def power_features(spark: SparkSession, base: str) -> DataFrame:
     """The eleven power features and the smoothed-power label per sample, gaps carried forward then back."""
     return feature_rows(spark, base, "fill")
@@ -106,12 +120,12 @@ POWER_FEATURES_INTERPOLATED_SQL = _features_sql(_interpolated)
 
 def power_training_windows(spark: SparkSession, base: str, length: int = WINDOW_LENGTH) -> DataFrame:
     """Windows of the previous ``length`` samples' features, labelled with the next sample's smoothed power."""
-    return series.training_windows(power_features(spark, base), length, POWER_FEATURES, POWER_LABEL)
+    return spans.training_windows(spanned_feature_rows(spark, base), length, POWER_FEATURES, POWER_LABEL)
 
 
 def inference_windows(spark: SparkSession, base: str, length: int = WINDOW_LENGTH) -> DataFrame:
     """Unlabelled windows of ``length`` samples ending at every sample."""
-    return series.inference_windows(power_features(spark, base), length, POWER_FEATURES)
+    return spans.inference_windows(spanned_feature_rows(spark, base), length, POWER_FEATURES)
 
 
 def _windows_sql(training: bool, length: int = WINDOW_LENGTH) -> str:
