@@ -1,7 +1,10 @@
 """Power-model features and the best-mean-power curve.
 
-Both work ride by ride in windows partitioned by ``activity_id`` and ordered by
-``(timestamp, seq)``. The planned-ride exclusion and the wellness lookup are
+``power_features_by_span`` computes the carried-forward features per ride and
+time span, with what each span needs from earlier ones carried through one small
+per-span table. ``power_features`` (both gap policies) and ``power_curve`` work
+ride by ride in windows partitioned by ``activity_id`` and ordered by
+``(timestamp, seq)``; the planned-ride exclusion and the wellness lookup are
 joins on ``activity_id`` too, so the samples cross the network once.
 """
 
@@ -131,7 +134,7 @@ def _span_carries(rows: DataFrame, context: DataFrame) -> DataFrame:
     ends = F.struct("altitude", "distance", "grade")
     known = {c: F.when(F.col(c).isNotNull(), order) for c in (*_SPAN_FILLED, "__dd")}
     agg = rows.groupBy("activity_id", spans.SPAN).agg(
-        F.max_by(spans._reading_all(ends, rows), order)["v"].alias("__last"),
+        F.max_by(spans.reading_all(ends, rows), order)["v"].alias("__last"),
         F.min_by(ends, order).alias("__first"),
         F.max_by("__asc", order).alias("__asc_local"),
         *[F.max_by(c, known[c]).alias(f"__lastnn_{c}") for c in known],
@@ -208,7 +211,7 @@ def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: Data
         frame = w.rowsBetween(-(k - 1), Window.currentRow)
         total = F.coalesce(F.sum(c).over(frame), F.lit(0.0))
         count = F.count(c).over(frame)
-        t_sum, t_cnt = spans._tail_sum_count(
+        t_sum, t_cnt = spans.tail_sum_count(
             F.coalesce(F.col(f"__carry_{out}"), F.array().cast("array<struct<v:double>>")), F.lit(k) - F.col("__p"))
         means[out] = F.when(count + t_cnt > 0, (total + t_sum) / (count + t_cnt))
     smoothed = gapless.withColumns(means)

@@ -1,12 +1,12 @@
 """Per-ride operators over the sample table.
 
-Every per-ride computation runs in windows partitioned by ``activity_id`` and
-ordered by ``(timestamp, seq)``, so one hash exchange on ``activity_id`` serves
-the de-duplication, the differences, the elapsed time and the per-day
-aggregation that follows (a hash partitioning on ``activity_id`` satisfies a
-grouping on ``(activity_id, date)``). Rides are bounded in length, so no ride
-partition is large; per-athlete results are computed from per-ride partial
-aggregates so a fleet account with many rides does not concentrate work.
+Sample geometry and gap fills run per ride and time span (see
+``velotrail.operators.spans``): the samples are shuffled once, on
+``(activity_id, span)``, and no task holds more than one span of one ride.
+The per-day and per-athlete results that follow are partial (map-side)
+aggregates, so the fleet account that logs many rides does not concentrate work.
+``drop_repeated_records`` and ``attach_wellness`` work in whole-ride windows
+and joins on ``activity_id``, for the jobs that still partition by ride.
 """
 
 from __future__ import annotations

@@ -72,7 +72,7 @@ def _order_key() -> Column:
     return F.struct("timestamp", "seq")
 
 
-def _reading_all(value: Column, records: DataFrame) -> Column:
+def reading_all(value: Column, records: DataFrame) -> Column:
     """``value`` in a struct that also reads every column of ``records``; take field ``v`` after aggregating.
 
     The span table is aggregated from the same windowed rows it is joined back to.
@@ -92,7 +92,7 @@ def with_previous(records: DataFrame, columns: Sequence[str], ride_start: str |
     prev = F.struct(*[F.col(c) for c in columns])
     local = records.withColumn("__prev_local", F.lag(prev).over(w))
     spans = local.groupBy(RIDE, SPAN).agg(
-        F.max_by(_reading_all(prev, records), _order_key())["v"].alias("__last"),
+        F.max_by(reading_all(prev, records), _order_key())["v"].alias("__last"),
         F.min("timestamp").alias("__first_ts"))
     carried = [F.lag("__last").over(spans_in_order()).alias("__carry")]
     if ride_start:
@@ -116,7 +116,7 @@ def fill_gaps(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     local = records.withColumns({f"__ff_{c}": F.last(c, ignorenulls=True).over(running) for c in columns})
     known = {c: F.when(F.col(c).isNotNull(), _order_key()) for c in columns}
     spans = local.groupBy(RIDE, SPAN).agg(
-        *[F.max_by(_reading_all(F.col(c), records), known[c])["v"].alias(f"__last_{c}") for c in columns[:1]],
+        *[F.max_by(reading_all(F.col(c), records), known[c])["v"].alias(f"__last_{c}") for c in columns[:1]],
         *[F.max_by(c, known[c]).alias(f"__last_{c}") for c in columns[1:]],
         *[F.min_by(c, known[c]).alias(f"__first_{c}") for c in columns])
     order = spans_in_order()
@@ -131,23 +131,7 @@ def fill_gaps(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return joined.withColumns(fills).drop(*helpers)
 
 
-def running_sum(records: DataFrame, value: Column, out: str) -> DataFrame:
-    """Adds ``out``: the ride's running sum of ``value`` up to and including each sample.
-
-    Within a span it is a running window sum; earlier spans add their totals, summed
-    over the span table. ``value`` must not be NULL.
-    """
-    w = span_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = records.withColumn("__rs_local", F.sum(value).over(w))
-    spans = local.groupBy(RIDE, SPAN).agg(
-        F.max_by(_reading_all(F.col("__rs_local"), local), _order_key())["v"].alias("__rs_total"))
-    carries = spans.select(RIDE, SPAN, F.coalesce(F.sum("__rs_total").over(_before(spans_in_order())),
-                                                  F.lit(0.0)).alias("__rs_carry"))
-    joined = local.join(carries, [RIDE, SPAN], "left")
-    return joined.withColumn(out, F.col("__rs_carry") + F.col("__rs_local")).drop("__rs_local", "__rs_carry")
-
-
-def _tail_sum_count(tail: Column, take: Column) -> tuple[Column, Column]:
+def tail_sum_count(tail: Column, take: Column) -> tuple[Column, Column]:
     """Sum and count of the non-null ``v`` fields among the last ``take`` elements of ``tail``."""
     start = F.greatest(F.size(tail) - take + F.lit(1), F.lit(1))
     part = F.slice(tail, start, F.greatest(take, F.lit(0)))
@@ -156,50 +140,6 @@ def _tail_sum_count(tail: Column, take: Column) -> tuple[Column, Column]:
     return total, count
 
 
-def rolling_means(records: DataFrame, specs: dict[str, tuple[str, int]]) -> DataFrame:
-    """Adds, for each ``out -> (column, k)``, the mean of the non-null values of ``column`` over each
-    sample and up to ``k - 1`` earlier samples of its ride (NULL when all are NULL).
-
-    The part of the frame inside the span is a window aggregate; the part before it
-    comes from the last ``k - 1`` values of earlier spans, kept per span as a small
-    array and gathered over up to ``k - 1`` preceding spans (each holds at least one row).
-    """
-    w = span_window()
-    position = F.row_number().over(w)
-    local = records.withColumn("__rm_pos", position)
-    in_span, tails = {}, {}
-    for out, (c, k) in specs.items():
-        frame = w.rowsBetween(-(k - 1), Window.currentRow)
-        in_span[f"__rm_sum_{out}"] = F.sum(F.col(c).cast("double")).over(frame)
-        in_span[f"__rm_cnt_{out}"] = F.count(c).over(frame)
-        if k > 1:
-            tails[f"__rm_tail_{out}"] = F.collect_list(F.struct(F.col(c).cast("double").alias("v"))).over(
-                w.rowsBetween(-(k - 2), Window.currentRow))
-    local = local.withColumns({**in_span, **tails})
-    if tails:
-        last = F.struct(*[F.col(t).alias(t) for t in tails])
-        spans = local.groupBy(RIDE, SPAN).agg(F.max_by(_reading_all(last, local), _order_key())["v"].alias("__rm_last"))
-        carried = {}
-        for out, (c, k) in specs.items():
-            if k > 1:
-                earlier = F.collect_list(F.col("__rm_last")[f"__rm_tail_{out}"]).over(
-                    spans_in_order().rowsBetween(-(k - 1), -1))
-                carried[f"__rm_carry_{out}"] = F.flatten(earlier)
-        carries = spans.select(RIDE, SPAN, *[v.alias(n) for n, v in carried.items()])
-        local = local.drop(*tails).join(carries, [RIDE, SPAN], "left")
-    means = {}
-    for out, (c, k) in specs.items():
-        total = F.coalesce(F.col(f"__rm_sum_{out}"), F.lit(0.0))
-        count = F.col(f"__rm_cnt_{out}")
-        if k > 1:
-            carry = F.coalesce(F.col(f"__rm_carry_{out}"), F.array().cast("array<struct<v:double>>"))
-            t_sum, t_cnt = _tail_sum_count(carry, F.lit(k) - F.col("__rm_pos"))
-            total, count = total + t_sum, count + t_cnt
-        means[out] = F.when(count > 0, total / count)
-    helpers = [n for n in local.columns if n.startswith("__rm_")]
-    return local.withColumns(means).drop(*helpers)
-
-
 def trailing_arrays(records: DataFrame, value: Column, first: int, last: int, out: str) -> DataFrame:
     """Adds ``out``: ``value`` over the ride's samples ``first .. last`` relative to each one, in order.
 
