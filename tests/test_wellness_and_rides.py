@@ -146,3 +146,22 @@ def test_span_split_fills_equal_whole_ride(spark, seconds):
     assert sorted(split.collect()) == sorted(whole.collect())
     first = {r.activity_id: r for r in whole.filter("seq = 0").collect()}
     assert first["a"].power == 103.0 and first["a"].grade is None
+
+
+@pytest.mark.parametrize("seconds", [1, 7, 3600])
+def test_span_wellness_equals_whole_ride_join(spark, seconds):
+    samples = spanned_ride(spark)
+    wellness = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 2), 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0),
+         (2, dt.date(2024, 5, 2), 8.0, None, 9.0, 10.0, 11.0, 12.0, 13.0)],
+        "athlete_id long, date date, ctl_start double, atl_start double, atl double, ctl double, watt_kg double, "
+        "weight double, eftp double")
+    expected = rides.attach_wellness(rides.tag_samples(rides.drop_repeated_records(samples)), wellness)
+    got = rides.attach_wellness_by_span(samples, wellness, span_seconds=seconds)
+    assert sorted(got.columns) == sorted(expected.columns)
+    cols = expected.columns
+    rows = sorted(got.select(*cols).collect())
+    assert rows == sorted(expected.collect())
+    # Ride a has no wellness day; ride b's day has no acute load.
+    assert {r.activity_id for r in rows if r.ctl_start is None} == {"a"}
+    assert {(r.ctl_start, r.atl_start) for r in rows if r.activity_id == "b"} == {(8.0, None)}

@@ -159,6 +159,28 @@ def attach_wellness(samples: DataFrame, wellness: DataFrame, days_from: DataFram
     return joined.withColumns({c: ctx[c] for c in WELLNESS_CONTEXT}).drop("__wellness")
 
 
+def attach_wellness_by_span(samples: DataFrame, wellness: DataFrame,
+                            span_seconds: int = spans.SPAN_SECONDS) -> DataFrame:
+    """Distinct records, tagged with hour and date, with the wellness context of their athlete and date.
+
+    The same rows as ``attach_wellness`` over ``tag_samples(drop_repeated_records(..))``,
+    computed per ride and time span: the samples are shuffled once, on
+    ``(activity_id, span)``, and the context reaches them through a small table with one
+    map per span from ``(athlete_id, date)`` to that day's values, built from a partial
+    aggregate of the scan. Samples of days without wellness get NULLs.
+    """
+    require_columns(samples, REQUIRED_SAMPLE_COLUMNS, "samples")
+    records = tag_samples(spans.distinct_records(samples, span_seconds))
+    days = samples.select("activity_id", spans.span_of(F.col("timestamp"), span_seconds).alias(spans.SPAN),
+                          "athlete_id", F.to_date("timestamp").alias("date")).distinct()
+    ctx = days.join(wellness.select("athlete_id", "date", *WELLNESS_CONTEXT), ["athlete_id", "date"], "left")
+    entry = F.struct(F.struct("athlete_id", "date"), F.struct(*WELLNESS_CONTEXT))
+    lookup = ctx.groupBy("activity_id", spans.SPAN).agg(F.map_from_entries(F.collect_list(entry)).alias("__wellness"))
+    joined = records.join(lookup, ["activity_id", spans.SPAN], "left")
+    found = F.try_element_at(F.col("__wellness"), F.struct("athlete_id", "date"))
+    return joined.withColumns({c: found[c] for c in WELLNESS_CONTEXT}).drop("__wellness", spans.SPAN)
+
+
 def ride_totals(geometry: DataFrame) -> DataFrame:
     """One row per ride: first sample time, length, duration and climbing."""
     return geometry.groupBy("activity_id", "athlete_id").agg(

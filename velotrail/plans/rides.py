@@ -126,8 +126,12 @@ def enriched_samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_samples(spark: SparkSession, base: str) -> DataFrame:
-    """Enriched samples exported as Parquet partitioned by month, sorted by ride, time and seq."""
-    enriched = enriched_samples(spark, base).select(*SAMPLE_COLUMNS, "hour_of_day", "date", *WELLNESS_CONTEXT)
+    """Enriched samples exported as Parquet partitioned by month, sorted by ride, time and seq.
+
+    Computed per ride and time span, so no task holds a whole long ride.
+    """
+    enriched = rides.attach_wellness_by_span(read_samples(spark, base), prepared_wellness(spark, base)).select(
+        *SAMPLE_COLUMNS, "hour_of_day", "date", *WELLNESS_CONTEXT)
     out = new_run_dir(spark, "enrich_samples")
     write_parquet(_with_month(enriched), out, partition_by=("month",),
                   sort_within=("activity_id", "timestamp", "seq"))
