@@ -9,6 +9,7 @@ from velotrail.llm.bpe import decode_ids, encode_texts, read_ranks
 from velotrail.llm.decontaminate import find_test_text
 from velotrail.llm.exact_dedup import exact_copies
 from velotrail.llm.line_dedup import without_repeated_passages
+from velotrail.llm.repeated_spans import without_repeated_spans
 from velotrail.llm.sharding import into_shards
 from velotrail.llm.simhash import near_duplicates
 from velotrail.llm.toxicity import fit_toxicity
@@ -77,3 +78,9 @@ def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     return decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """Per document what is left after every 100-byte string that starts earlier in the corpus is taken out."""
+    return without_repeated_spans(_table(spark, base, "documents"), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -52,7 +52,7 @@ def _fingerprint_rows(shingle: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (x.as_py() or b"" for x in batch.column(1).cast(pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([fingerprint(x, shingle) for x in texts], pa.int64())], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([fingerprint(x, shingle) for x in texts], pa.int64())], ["row", "fingerprint"])
 
     return rows
 
@@ -161,6 +161,18 @@ def links_within(fingerprints: DataFrame, radius: int) -> DataFrame:
         .mapInArrow(_links(radius), "a long, b long"))
 
 
+def _groups(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``id``, ``version`` (a hash of the text) and ``fingerprint``; and per fingerprint the ``best`` row it is linked to."""
+    rows = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("row"), F.col(text_col).alias("text"))
+    prints = stored(rows.mapInArrow(_fingerprint_rows(shingle), "row struct<id:long,version:long>, fingerprint long").select("row.*", "fingerprint"), "simhash")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "version"))
+    distinct = stored(prints.groupBy("fingerprint").agg(first.alias("best")), "simhash")
+    roots = components(links_within(distinct, radius)).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "best", F.coalesce("root", "fingerprint").alias("root"))
+    best = stored(rooted.groupBy("root").agg(F.min("best").alias("best")), "simhash")
+    return prints, stored(rooted.drop("best").join(best, "root").select("fingerprint", "root", "best"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``fingerprint`` (long) and ``component_id``.
 
@@ -170,11 +182,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
     repeated rows; ids that are null count only where a component has no other. An empty
     table gives an empty result. Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prints = stored(rows.mapInArrow(_fingerprint_rows(shingle), "id long, fingerprint long"), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash")
-    roots = components(links_within(distinct, radius)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = stored(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "simhash")
-    named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    prints, groups = _groups(docs, shingle, radius, id_col, text_col)
+    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", F.col("best.id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each component of near-duplicates: the one with the smallest id, as it is.
+
+    Rows without an id come last; of rows that share the id and the text, one stays.
+    """
+    _, groups = _groups(docs, shingle, radius, id_col, text_col)
+    kept = stored(groups.select("root", "best").distinct().select(F.col("best.id").alias("_id"), F.col("best.version").alias("_version")), "simhash")
+    columns = docs.columns
+    return (
+        docs.withColumns({"_own": F.col(id_col).cast("long"), "_text": F.xxhash64(text_col)})
+        .join(kept, F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_version")), "left_semi")
+        .dropDuplicates(["_own", "_text"]).select(*columns))

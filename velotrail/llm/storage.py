@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from velotrail.session import new_run_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """``frame`` written as Parquet under ``spark.checkpoint.dir`` and read back.
 
     This cuts the lineage: a lost executor costs the running stage only, and whatever reads
-    the table several times does not compute it again.
+    the table several times does not compute it again. The shuffle files behind the table go
+    once it is written.
     """
-    path = new_run_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path, before = new_run_dir(spark, job), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
