@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velotrail.llm.bpe import decode_ids, encode_texts, read_ranks
 from velotrail.llm.decontaminate import find_test_text
 from velotrail.llm.exact_dedup import exact_copies
+from velotrail.llm.licenses import find_licenses
 from velotrail.llm.line_dedup import without_repeated_passages
 from velotrail.llm.repeated_spans import without_repeated_spans
 from velotrail.llm.sharding import into_shards
@@ -84,3 +85,9 @@ def remove_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     """Per document what is left after every 100-byte string that starts earlier in the corpus is taken out."""
     return without_repeated_spans(_table(spark, base, "documents"), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Per document the licence notices found in it, and the name of the one that covers its template best."""
+    best = F.get(F.array_sort("notices", lambda a, b: F.when(a["coverage"] > b["coverage"], -1).when(a["coverage"] < b["coverage"], 1).otherwise(a["first_word"] - b["first_word"])), F.lit(0))
+    return find_licenses(_table(spark, base, "documents")).select("doc_id", best["name"].alias("license"), best["coverage"].alias("coverage"), "notices")
