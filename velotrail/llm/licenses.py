@@ -77,7 +77,7 @@ class Scanner:
             self.member[k, ids] = True
 
     def scan(self, text: bytes | None) -> list[dict]:
-        """The notices in ``text``, in order; where several overlap, the one with the highest coverage, then the longest."""
+        """The notices in ``text``, in order; where several overlap, the one with the highest coverage, then the most words, then the tightest."""
         words = words_of(text)
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         known = np.flatnonzero(ids)
@@ -97,7 +97,7 @@ class Scanner:
                     done = first + pairs[-1][0]
                     found.append({"name": name, "coverage": len(pairs) / len(template), "first_word": first + pairs[0][0], "last_word": done, "n": len(pairs)})
         kept: list[dict] = []
-        for x in sorted(found, key=lambda x: (-x["coverage"], -x["n"], x["first_word"], x["name"])):
+        for x in sorted(found, key=lambda x: (-x["coverage"], -x["n"], x["last_word"] - x["first_word"], x["first_word"], x["name"])):
             if all(x["last_word"] < y["first_word"] or x["first_word"] > y["last_word"] for y in kept):
                 kept.append(x)
         return sorted(kept, key=lambda x: x["first_word"])
