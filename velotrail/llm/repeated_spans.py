@@ -5,9 +5,9 @@ first ``length`` bytes of a suffix count, and only suffixes that still share a g
 another go on to the next digit.
 
 To keep the first digit small, the suffixes that lie next to each other travel together.
-Every window of ``length`` bytes has an anchor, its 32 bytes with the lowest hash; equal
+Every window of ``length`` bytes has an anchor, its 50 bytes with the lowest hash; equal
 windows have equal anchors at the same place. A run is all neighbouring windows with one
-anchor, about 35 of them.
+anchor, about 27 of them.
 
 1. First digit, the anchor: runs whose anchor occurs once hold nothing repeated and drop out.
 2. Second digit, all bytes of a run: if an earlier run is equal, every window of it repeats.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from velotrail.llm.storage import stored
 
-ANCHOR = 32
+ANCHOR = 50
 OUTPUT_ROWS = 200_000
 
 
@@ -38,9 +38,11 @@ def runs_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         return (np.empty(0, np.int64),) * 3
     h = np.frombuffer(data, np.uint8).astype(np.uint32) + np.uint32(1)
     factor, width = 0x9E3779B1, 1
-    while width < ANCHOR:
+    while 2 * width <= ANCHOR:
         h = h[:-width] * np.uint32(factor) + h[width:]
         factor, width = factor * factor & 0xFFFFFFFF, width * 2
+    if width < ANCHOR:
+        h = h[:width - ANCHOR] * np.uint32(factor) + h[ANCHOR - width:]
     h ^= h >> np.uint32(15)
     h *= np.uint32(0x85EBCA6B)
     h ^= h >> np.uint32(13)
@@ -61,6 +63,22 @@ def _signed(hashes: list[int]) -> pa.Array:
     return pa.array(np.array(hashes, np.uint64).view(np.int64))
 
 
+def _anchor_rows(length: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            found: list[int] = []
+            for text in batch.column(0).cast(pa.binary()):
+                data = text.as_py() or b""
+                found += [digest(data[k:k + ANCHOR]) for k in runs_of(data, length)[2].tolist()]
+                if len(found) > OUTPUT_ROWS:
+                    yield pa.RecordBatch.from_arrays([_signed(found)], ["anchor"])
+                    found = []
+            yield pa.RecordBatch.from_arrays([_signed(found)], ["anchor"])
+
+    return rows
+
+
 def _run_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -98,10 +116,12 @@ def _window_rows(length: int):
         for batch in batches:
             for row, version, text, runs in zip(batch.column("id").to_pylist(), batch.column("version").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("runs")):
                 data, runs = text.as_py(), runs.as_py()
-                starts = [p for r in runs for p in range(r["start"], r["start"] + r["n"])]
+                counts = np.array([r["n"] for r in runs])
+                ends = np.cumsum(counts)
+                starts = np.arange(ends[-1]) + np.repeat(np.array([r["start"] for r in runs]) - ends + counts, counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * len(starts), pa.int64()), pa.array([version] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
-                     pa.array(np.repeat([r["anchor"] for r in runs], [r["n"] for r in runs]), pa.int64()), _signed([digest(data[p:p + length]) for p in starts])],
+                    [pa.array(np.full(len(starts), row, np.int64)), pa.array(np.full(len(starts), version, np.int64)), pa.array(starts.astype(np.int32)),
+                     pa.array(np.repeat(np.array([r["anchor"] for r in runs]).astype(np.int32), counts)), _signed([digest(data[p:p + length]) for p in starts.tolist()])],
                     ["id", "version", "start", "anchor", "window"])
 
     return rows
@@ -150,18 +170,18 @@ def without_repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "do
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.crc32(F.coalesce(text_col, F.lit(""))).alias("version"), F.col(text_col).alias("text"))
     runs = texts.select("id", "text").mapInArrow(_run_rows(length), "id long, version long, start int, n int, anchor long, run long")
 
-    shared = stored(
-        runs.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("run") != F.max("run")).alias("mixed")).filter("times > 1").select("anchor", "mixed"), "repeats")
+    shared = stored(texts.select("text").mapInArrow(_anchor_rows(length), "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor"), "repeats")
     alive = stored(runs.join(shared, "anchor"), "repeats")
+    mixed = stored(alive.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("mixed")), "repeats")
     first = stored(alive.groupBy("anchor", "run").agg(F.min(F.struct("id", "version", "start")).alias("first")), "repeats")
     known = stored(
-        alive.join(first, ["anchor", "run"]).withColumn("again", F.struct("id", "version", "start") != F.col("first"))
+        alive.join(first, ["anchor", "run"]).join(mixed, "anchor").withColumn("again", F.struct("id", "version", "start") != F.col("first"))
         .filter("again or mixed").select("id", "version", "start", "n", "anchor", "again"), "repeats")
 
     open_runs = known.filter("not again").groupBy("id", "version").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
     windows = stored(
         texts.dropDuplicates(["id", "version"]).join(open_runs, ["id", "version"])
-        .mapInArrow(_window_rows(length), "id long, version long, start int, anchor long, window long"), "repeats")
+        .mapInArrow(_window_rows(length), "id long, version long, start int, anchor int, window long"), "repeats")
     earliest = stored(
         windows.groupBy("anchor", "window").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("times"))
         .filter("times > 1").select("anchor", "window", "first"), "repeats")
