@@ -19,6 +19,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +27,13 @@ from pyspark.sql import types as T
 from velotrail.llm.storage import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# The vocabulary's own split pattern; (?U) gives \s its Unicode meaning.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-DICTIONARY_WORDS = 400_000
+SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# The vocabulary's own split pattern, with Unicode's white space spelt out.
+PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+DICTIONARY_WORDS = 2_000_000
 FOLDED_BYTES = 96
-BUCKETS = 1 << 14
+BUCKETS = 1 << 15
+ROWS = 500
 COLD = np.uint32(1 << 31)
 
 
@@ -122,14 +125,23 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of few rows, so that what a task holds at once stays small."""
+    for k in range(0, len(batch), ROWS):
+        yield batch.slice(k, ROWS)
+
+
 def _look_up(dictionary, names: list[str]):
     """Ids of each row's words; a word that isn't in the dictionary gets ``COLD`` plus its place among the row's other words."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, flat, starts = dictionary.value
-        for batch in batches:
+        hashes, checks, starts, flat = dictionary.value
+        for batch in (part for whole in batches for part in _parts(whole)):
             lists = batch.column("pieces")
             coded = lists.flatten().dictionary_encode()
-            place = np.array([words.get(w, -1) for w in coded.dictionary.to_pylist()], np.int64)
+            unique = coded.dictionary.cast(pa.binary()).to_pylist()
+            sought = np.array([xxhash.xxh64_intdigest(w, 42) for w in unique], np.uint64).view(np.int64)
+            place = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 2)
+            place[(hashes[place] != sought) | (checks[place] != np.fromiter(map(crc32, unique), np.int64, len(unique)))] = -1
             codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
             ids, others, begin = [], [], 0
@@ -152,7 +164,7 @@ def _look_up(dictionary, names: list[str]):
 def _fill_in(ranks, names: list[str]):
     """Puts the ids of the folded words where ``_look_up`` left marks."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             filled = []
             for ids, words, folded in zip(batch.column("ids"), batch.column("_words"), batch.column("_folded")):
                 ids = np.frombuffer(ids.as_py(), np.uint32)
@@ -187,12 +199,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     names = [f.name for f in fields]
     split = docs.select(*names, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("pieces"))
 
-    frequent = _frequent(split.select("pieces")).select(F.array("word").alias("words"))
-    table = frequent.select(F.get("words", F.lit(0)).alias("word"), F.get(fold_words(F.col("words"), ranks), F.lit(0)).alias("ids")).toArrow().combine_chunks()
-    lengths = table.column("ids").combine_chunks().value_lengths().to_numpy(zero_copy_only=False) if len(table) else np.empty(0, np.int64)
-    flat = np.array(table.column("ids").combine_chunks().flatten(), np.uint32) if len(table) else np.empty(0, np.uint32)
+    # The dictionary: words by two hashes, and where their ids start among all ids. The last two entries are no words.
+    frequent = _frequent(split.select("pieces")).select("word", F.get(fold_words(F.array("word"), ranks), F.lit(0)).alias("ids"))
+    table = frequent.select(F.xxhash64("word").alias("hash"), F.crc32("word").alias("check"), F.size("ids").alias("n"), "ids").toArrow()
+    hashes, checks, lengths = (table.column(c).to_numpy() for c in ("hash", "check", "n"))
+    order = np.argsort(hashes)
+    flat = np.concatenate([np.empty(0, np.uint32), *(x.flatten().to_numpy().astype(np.uint32) for x in table.column("ids").chunks), np.zeros(1, np.uint32)])
+    flat = flat[np.append(_ragged((np.cumsum(lengths) - lengths)[order], lengths[order]), len(flat) - 1)]
     dictionary = context.broadcast((
-        {w: k for k, w in enumerate(table.column("word").to_pylist())}, np.append(flat, np.uint32(0)), np.concatenate(([0], np.cumsum(lengths), [0])).astype(np.int64)))
+        np.append(hashes[order], [2**63 - 1] * 2), np.append(checks[order], [-1] * 2), np.concatenate(([0], np.cumsum(lengths[order]), [0, 0])).astype(np.int64), flat))
 
     looked_up = split.mapInArrow(_look_up(dictionary, [*names, "ids", "_words"]), _declared(fields, "ids binary", "_words array<string>"))
     folded = looked_up.withColumn("_folded", fold_words(F.col("_words"), ranks))
@@ -206,7 +221,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], into: str = "decoded
     pieces = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             piece = pieces.value.__getitem__
             texts = [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)

@@ -131,18 +131,19 @@ def _cut_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
-            for text, found in zip(batch.column("text").cast(pa.binary()), batch.column("repeats")):
-                data, found = text.as_py() or b"", found.as_py()
+            lists = batch.column("repeats")
+            ends, firsts, counts = lists.offsets.to_numpy(), *(lists.values.field(f).to_numpy(zero_copy_only=False) for f in ("start", "n"))
+            for text, a, b in zip(batch.column("text").cast(pa.binary()), ends, ends[1:]):
+                data = text.as_py() or b""
                 sizes.append(len(data))
-                if not found:
+                if a == b:
                     removed.append(0)
                     spans.append(0)
                     kept.append(data)
                     continue
                 change = np.zeros(len(data) + 1, np.int32)
-                first = np.array([r["start"] for r in found])
-                np.add.at(change, first, 1)
-                np.add.at(change, first + np.array([r["n"] for r in found]) + length - 1, -1)
+                np.add.at(change, firsts[a:b], 1)
+                np.add.at(change, firsts[a:b] + counts[a:b] + length - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[0]) + int((np.diff(gone.astype(np.int8)) == 1).sum()))
@@ -171,7 +172,7 @@ def without_repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "do
     runs = texts.select("id", "text").mapInArrow(_run_rows(length), "id long, version long, start int, n int, anchor long, run long")
 
     shared = stored(texts.select("text").mapInArrow(_anchor_rows(length), "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor"), "repeats")
-    alive = stored(runs.join(shared, "anchor"), "repeats")
+    alive = stored(runs.join(shared.hint("shuffle_hash"), "anchor"), "repeats")
     mixed = stored(alive.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("mixed")), "repeats")
     first = stored(alive.groupBy("anchor", "run").agg(F.min(F.struct("id", "version", "start")).alias("first")), "repeats")
     known = stored(
@@ -180,12 +181,12 @@ def without_repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "do
 
     open_runs = known.filter("not again").groupBy("id", "version").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
     windows = stored(
-        texts.dropDuplicates(["id", "version"]).join(open_runs, ["id", "version"])
+        texts.join(open_runs, ["id", "version"])
         .mapInArrow(_window_rows(length), "id long, version long, start int, anchor int, window long"), "repeats")
     earliest = stored(
         windows.groupBy("anchor", "window").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("times"))
         .filter("times > 1").select("anchor", "window", "first"), "repeats")
-    single = windows.join(earliest, ["anchor", "window"]).filter(F.struct("id", "version", "start") != F.col("first")).select("id", "version", "start", F.lit(1).alias("n"))
+    single = windows.join(earliest.hint("shuffle_hash"), ["anchor", "window"]).filter(F.struct("id", "version", "start") != F.col("first")).select("id", "version", "start", F.lit(1).alias("n"))
 
     repeats = stored(
         known.filter("again").select("id", "version", "start", "n").unionAll(single)
