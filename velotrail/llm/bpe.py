@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import small_batches, stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -194,6 +194,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     encoded each for itself, so repeated rows and ties need no rule. Columns called ``ids``,
     ``pieces`` or with an underscore in front are replaced.
     """
+    small_batches(docs)
     context = docs.sparkSession.sparkContext
     fields = [f for f in docs.schema if f.name not in (text_col, "ids", "pieces") and not f.name.startswith("_")]
     names = [f.name for f in fields]

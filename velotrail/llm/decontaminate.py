@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import small_batches, stored
 
 BLOCK_BYTES = 16 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -99,6 +99,7 @@ def find_test_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_c
     and the documents scanned once for each block. Columns of ``docs`` called like the
     results are replaced.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     found = docs.drop("n_words", "n_hit", "items", "_hit", "_items")
     fields = found.schema

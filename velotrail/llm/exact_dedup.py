@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import small_batches, stored
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 MIN_CHUNK, MAX_CHUNK, CUT_BITS = 256, 16384, 10
@@ -126,6 +126,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     """
+    small_batches(docs)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     digest, ordinals = verified_identifiers(docs.select("text"), digests)
     recipes = stored(

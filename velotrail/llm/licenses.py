@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.llm.decontaminate import words_of
+from velotrail.llm.storage import small_batches
 
 # Short notices and opening sentences of common licences: (SPDX identifier, text).
 TEMPLATES = [
@@ -110,6 +111,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     A text without a notice, null and empty ones included, has an empty array. Templates
     without words are never found. Other columns are not read.
     """
+    small_batches(docs)
     scanner = Scanner(TEMPLATES if templates is None else templates, coverage)
     kind = "array<struct<name:string,coverage:double,first_word:int,last_word:int>>"
     arrow = pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import small_batches, stored
 
 ANCHOR = 50
 OUTPUT_ROWS = 200_000
@@ -167,6 +167,7 @@ def without_repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "do
     that share an id and a text are one document, so both lose the same bytes; rows that
     share only the id are ordered by a checksum of their texts. Other columns are not read.
     """
+    small_batches(docs)
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.crc32(F.coalesce(text_col, F.lit(""))).alias("version"), F.col(text_col).alias("text"))
     runs = texts.select("id", "text").mapInArrow(_run_rows(length), "id long, version long, start int, n int, anchor long, run long")

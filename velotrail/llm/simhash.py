@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.llm.components import components
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import small_batches, stored
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 QUARTERS = range(0, 64, 16)
@@ -163,6 +163,7 @@ def links_within(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def _groups(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Every row's ``id``, ``version`` (a hash of the text) and ``fingerprint``; and per fingerprint the ``best`` row it is linked to."""
+    small_batches(docs)
     rows = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("row"), F.col(text_col).alias("text"))
     prints = stored(rows.mapInArrow(_fingerprint_rows(shingle), "row struct<id:long,version:long>, fingerprint long").select("row.*", "fingerprint"), "simhash")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "version"))

@@ -24,3 +24,8 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def small_batches(frame: DataFrame) -> None:
+    """From now on, the session of ``frame`` hands Python 8 MB of rows at a time, so that long texts don't pile up in a task."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

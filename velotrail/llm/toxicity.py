@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.llm.decontaminate import words_of
+from velotrail.llm.storage import small_batches
 
 SLOTS = 1 << 22
 DISCOUNT = 2.0
@@ -65,6 +66,7 @@ class ToxicityModel:
 
         Null and empty texts have no evidence and score like text of unknown words.
         """
+        small_batches(docs)
         docs = docs.drop(into)
         at, names = docs.columns.index(text_col), [*docs.columns, into]
         shared, middle, scale = docs.sparkSession.sparkContext.broadcast(self.evidence), self.middle, self.scale
@@ -84,6 +86,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labelled twice counts as toxic if one label says so. Without both classes the model
     gives every text the same score. Only counts per slot reach the driver, 2^22 at most.
     """
+    small_batches(docs)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.filter(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic"))
     kind = texts.schema["id"].dataType.simpleString()
