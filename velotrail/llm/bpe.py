@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # The vocabulary's own split pattern, with Unicode's white space spelt out.
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-DICTIONARY_WORDS = 2_000_000
+DICTIONARY_WORDS = 1_500_000
 FOLDED_BYTES = 96
 BUCKETS = 1 << 15
 ROWS = 500
@@ -187,16 +187,17 @@ def _declared(fields: list[T.StructField], *more: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), *more])
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """``docs`` without ``text_col`` and with ``ids``: the text's token ids, each as four bytes, lowest first.
 
     Special tokens in a text are ordinary text. A null or empty text has no ids. Rows are
-    encoded each for itself, so repeated rows and ties need no rule. Columns called ``ids``,
+    encoded each for itself, so repeated rows and ties need no rule. With ``decoded``, a column
+    of that name gets the bytes decoded from the ids, in the same pass. Columns called ``ids``,
     ``pieces`` or with an underscore in front are replaced.
     """
     small_batches(docs)
     context = docs.sparkSession.sparkContext
-    fields = [f for f in docs.schema if f.name not in (text_col, "ids", "pieces") and not f.name.startswith("_")]
+    fields = [f for f in docs.schema if f.name not in (text_col, "ids", "pieces", decoded) and not f.name.startswith("_")]
     names = [f.name for f in fields]
     split = docs.select(*names, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("pieces"))
 
@@ -208,23 +209,35 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     flat = np.concatenate([np.empty(0, np.uint32), *(x.flatten().to_numpy().astype(np.uint32) for x in table.column("ids").chunks), np.zeros(1, np.uint32)])
     flat = flat[np.append(_ragged((np.cumsum(lengths) - lengths)[order], lengths[order]), len(flat) - 1)]
     dictionary = context.broadcast((
-        np.append(hashes[order], [2**63 - 1] * 2), np.append(checks[order], [-1] * 2), np.concatenate(([0], np.cumsum(lengths[order]), [0, 0])).astype(np.int64), flat))
+        np.append(hashes[order], [2**63 - 1] * 2), np.append(checks[order], [-1] * 2).astype(np.int64), np.concatenate(([0], np.cumsum(lengths[order]), [0, 0])).astype(np.int64), flat))
 
     looked_up = split.mapInArrow(_look_up(dictionary, [*names, "ids", "_words"]), _declared(fields, "ids binary", "_words array<string>"))
     folded = looked_up.withColumn("_folded", fold_words(F.col("_words"), ranks))
-    return folded.mapInArrow(_fill_in(context.broadcast(ranks), [*names, "ids"]), _declared(fields, "ids binary"))
+    fill_in = _fill_in(context.broadcast(ranks), [*names, "ids"])
+    if decoded is None:
+        return folded.mapInArrow(fill_in, _declared(fields, "ids binary"))
+    decode = _decode(context.broadcast(_pieces(ranks)), len(names), [*names, "ids", decoded])
+    return folded.mapInArrow(lambda batches: decode(fill_in(batches)), _declared(fields, "ids binary", f"`{decoded}` binary"))
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], into: str = "decoded") -> DataFrame:
-    """``encoded`` with the bytes that its ``ids`` stand for in column ``into``; null ids give no bytes."""
-    encoded = encoded.drop(into)
-    at, names = encoded.columns.index("ids"), [*encoded.columns, into]
-    pieces = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+def _pieces(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
 
+
+def _decode(pieces, at: int, names: list[str]):
+    """Adds the bytes that the ids in column ``at`` stand for."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _parts(whole)):
             piece = pieces.value.__getitem__
             texts = [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
 
+    return rows
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], into: str = "decoded") -> DataFrame:
+    """``encoded`` with the bytes that its ``ids`` stand for in column ``into``; null ids give no bytes."""
+    encoded = encoded.drop(into)
+    pieces = encoded.sparkSession.sparkContext.broadcast(_pieces(ranks))
+    rows = _decode(pieces, encoded.columns.index("ids"), [*encoded.columns, into])
     return encoded.mapInArrow(rows, _declared(list(encoded.schema), f"`{into}` binary"))

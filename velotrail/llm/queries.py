@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm.bpe import decode_ids, encode_texts, read_ranks
+from velotrail.llm.bpe import encode_texts, read_ranks
 from velotrail.llm.decontaminate import find_test_text
 from velotrail.llm.exact_dedup import exact_copies
 from velotrail.llm.licenses import find_licenses
@@ -75,8 +75,8 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens: their number, a digest of the ids, and a digest of the text decoded from them."""
     ranks = read_ranks()
-    encoded = encode_texts(_table(spark, base, "documents").select("doc_id", "text"), ranks)
-    return decode_ids(encoded, ranks).select(
+    encoded = encode_texts(_table(spark, base, "documents").select("doc_id", "text"), ranks, decoded="decoded")
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
