@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm.bpe import decode_ids, encode_texts, read_ranks
+from velotrail.llm.bpe import encode_texts, read_ranks
 from velotrail.llm.decontaminate import without_test_text
 from velotrail.llm.line_dedup import without_repeated_passages
 from velotrail.llm.simhash import without_near_duplicates
@@ -43,8 +43,7 @@ def drop_test_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def to_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each document's token ids (four bytes each, lowest first), their number, and the text decoded from them."""
-    ranks = read_ranks()
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    decoded = encode_texts(docs, read_ranks(), decoded="decoded")
     return decoded.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "text": F.decode("decoded", "UTF-8")}).drop("decoded")
 
 
