@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without the passages of several lines that an earlier one holds; ``n_chars`` follows the text."""
+    """All documents, without the passages of several lines, or one long line, that stand earlier; ``n_chars`` follows the text."""
     return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

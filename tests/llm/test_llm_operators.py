@@ -135,6 +135,17 @@ def test_repeated_passages(docs, nothing):
     assert line_dedup.without_repeated_passages(nothing).count() == 0
 
 
+def test_short_passages_go_whole(spark):
+    """Made-up passages of two to five lines and of one long line, each between lines of its own or beside another passage."""
+    draw = random.Random(5)
+    passages = [[f"passage {p} line {k}" for k in range(2 + p % 4)] for p in range(12)] + [["long " + "word " * 60]]
+    rows = [(0, "\n".join(line for p in passages for line in [*p, "", f"after {p[0]}"]))]
+    for k in range(1, 40):
+        rows.append((k, "\n".join([f"own {k}", *passages[draw.randrange(13)], *passages[draw.randrange(13)], f"own end {k}"])))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: f"own {k}\nown end {k}" if k else rows[0][1] for k in got} and len(got) == 40
+
+
 def test_repeated_spans(docs, nothing, texts):
     seen, expected = set(), {}
     for i, t in sorted({x for x in texts if x[0] is not None}):

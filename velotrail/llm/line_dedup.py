@@ -1,10 +1,10 @@
-"""Passages of several lines that other documents hold too.
+"""Passages of several lines, or one long line, that stand earlier in the corpus too.
 
-A text is cut into chunks of whole lines where a rolling hash of two neighbouring lines is
-lower than the ones beside it. The lines near a cut decide it, so a passage is cut alike
-wherever it stands, and no two cuts are next to each other. Of every chunk with two or more
-lines that occurs again, the first occurrence stays and the others go, after the chunks
-were compared byte by byte.
+Every two neighbouring lines are looked up, as is every long line by itself. Where they
+occur again, the first occurrence stays and the later ones go, so a repeated passage goes
+whole, however short it is and whatever surrounds it. Lines are told apart by 128-bit
+identifiers, after those of different lines were compared byte by byte. Blank lines do not
+count: the lines on either side of them are neighbours.
 """
 
 from __future__ import annotations
@@ -14,52 +14,53 @@ from pyspark.sql import functions as F
 
 from velotrail.llm.storage import stored
 
-# For a column ``text``: its chunks of two or more lines, as (start, n, chunk). Each transform over a one-element array names a value.
-CHUNKS_SQL = r"""
-flatten(transform(array(split(text, '\n', -1)), lines ->
-  flatten(transform(array(zip_with(slice(lines, 1, size(lines) - 1), slice(lines, 2, size(lines)), (a, b) -> xxhash64(a, b))), h ->
-    flatten(transform(array(concat(array(0), if(size(h) < 3, array(), filter(sequence(1, greatest(size(h) - 2, 1)), k -> h[k] < h[k - 1] and h[k] < h[k + 1])))), starts ->
-      filter(
-        transform(starts, (s, k) -> named_struct('start', s, 'n', coalesce(get(starts, k + 1), size(lines)) - s,
-          'chunk', array_join(slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s), '\n'))),
-        c -> c.n > 1)))))))
+# From about 35 words on, a line is a passage by itself.
+LONG_LINE = 200
+# For a column ``text``: its neighbouring lines and long lines, as (start, last, a, b, c, d); a and b identify the first line, c and d the second.
+PARTS_SQL = rf"""
+flatten(transform(array(filter(
+  transform(split(text, '\n', -1), (line, k) -> named_struct('k', k, 'a', xxhash64(line), 'b', xxhash64(1, line), 'long', length(line) >= {LONG_LINE}, 'blank', not line rlike '\\S')),
+  x -> not x.blank)), lines -> concat(
+    zip_with(slice(lines, 1, greatest(size(lines) - 1, 0)), slice(lines, 2, size(lines)),
+      (x, y) -> named_struct('start', x.k, 'last', y.k, 'a', x.a, 'b', x.b, 'c', y.a, 'd', y.b)),
+    transform(filter(lines, x -> x.long), x -> named_struct('start', x.k, 'last', x.k, 'a', x.a, 'b', x.b, 'c', 0L, 'd', 0L)))))
 """
 KEPT_LINES_SQL = r"""
-array_join(filter(split(_text, '\n', -1), (line, k) -> not exists(_drop, d -> k >= d.start and k < d.start + d.n)), '\n')
+array_join(transform(array(split(_text, '\n', -1)), lines -> array_join(transform(array_except(sequence(0, size(lines) - 1), _drop), k -> lines[k]), '\n')), '')
 """
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the repeated chunks taken out of ``text_col``, and ``n_lines_removed``.
+    """``docs`` with the repeated passages taken out of ``text_col``, and ``n_lines_removed``.
 
     The first occurrence is the one in the document with the smallest id (null ids come
-    last), and in that document the first. Every row stays, even if no line is left; a null
-    text stays null. Rows with the same id and text are one document: the same lines go from
-    each. Texts of one line never change. A chunk stays where a different chunk has the same
-    128-bit identifier. Columns of ``docs`` other than ``n_lines_removed`` and those that
-    start with an underscore keep their names and values.
+    last), and in that document the first. Of every line that goes, an earlier copy stays.
+    Every row stays, even if no line is left; a null text stays null. Rows with the same id
+    and text are one document: the same lines go from each. A line stays where a different
+    line has the same 128-bit identifier. Columns of ``docs`` other than ``n_lines_removed``
+    and those that start with an underscore keep their names and values.
     """
     last = F.lit(2**63 - 1)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).alias("text"))
-    chunks = texts.select("id", F.xxhash64("text").alias("version"), F.explode(F.expr(CHUNKS_SQL)).alias("c")).select(
-        "id", "version", "c.start", "c.n", "c.chunk",
-        F.struct(F.xxhash64("c.chunk").alias("a"), F.xxhash64(F.lit(1), "c.chunk").alias("b")).alias("chunk_id"))
+    parts = stored(texts.select("id", F.xxhash64("text").alias("version"), F.inline(F.expr(PARTS_SQL))), "line-dedup")
 
-    # Equal chunks meet whole, so a chunk_id counts only if one text alone has it.
+    # Equal lines meet whole, so an identifier that two different lines share is found.
+    shared = stored(
+        texts.select(F.explode(F.split("text", "\n", -1)).alias("line"))
+        .groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), "line").agg(F.lit(1).alias("one"))
+        .groupBy("a", "b").agg(F.count("*").alias("lines")).filter("lines > 1").select("a", "b"), "line-dedup")
+    key = ["a", "b", "c", "d"]
     repeated = stored(
-        chunks.groupBy("chunk_id", "chunk").agg(F.min("id").alias("owner"), F.count("*").alias("times"))
-        .groupBy("chunk_id").agg(F.min("owner").alias("owner"), F.sum("times").alias("times"), F.count("*").alias("texts"))
-        .filter("texts = 1 and times > 1").select("chunk_id", "owner"), "line-dedup")
-    places = stored(chunks.groupBy("id", "version", "chunk_id").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("at")), "line-dedup")
+        parts.groupBy(*key).agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("times")).filter("times > 1").drop("times")
+        .join(shared, ["a", "b"], "left_anti").join(shared.toDF("c", "d"), ["c", "d"], "left_anti"), "line-dedup")
     drops = (
-        places.join(repeated, "chunk_id")
-        .select("id", "version", F.when(F.col("id") == F.col("owner"), F.expr("slice(at, 2, size(at))")).otherwise(F.col("at")).alias("at"))
-        .filter("size(at) > 0").groupBy("id", "version").agg(F.flatten(F.collect_list("at")).alias("_drop"))
-        .withColumnsRenamed({"id": "_id", "version": "_version"}))
+        parts.join(repeated, key).filter(F.struct("id", "version", "start") != F.col("first"))
+        .groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "last")))).alias("_drop")))
     columns = [c for c in docs.columns if c != "n_lines_removed" and not c.startswith("_")]
     cleaned = (
         docs.select(*columns, F.col(text_col).alias("_text"))
         .join(drops, (F.coalesce(F.col(id_col).cast("long"), last) == F.col("_id")) & (F.xxhash64("_text") == F.col("_version")), "left"))
     kept = F.when(F.col("_drop").isNull(), F.col("_text")).otherwise(F.expr(KEPT_LINES_SQL))
-    removed = F.expr("coalesce(aggregate(_drop, 0, (total, d) -> total + d.n), 0)")
+    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop"))
     return cleaned.select(*[kept.alias(c) if c == text_col else F.col(c) for c in columns], removed.alias("n_lines_removed"))

@@ -68,7 +68,7 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the passages of several lines that an earlier document holds."""
+    """Every document without the passages of several lines, or one long line, that stand earlier in the corpus."""
     return without_repeated_passages(_table(spark, base, "documents"))
 
 
