@@ -194,6 +194,16 @@ def test_licenses(spark, nothing):
     assert licenses.align(list("xabcdy"), list("abzcd")) == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 
+def test_related_licenses_are_told_apart():
+    templates = licenses._templates()
+    scanner = licenses.Scanner(templates, 0.8)
+    names = lambda text: [x["name"] for x in scanner.scan(text.encode())]
+    for name in licenses.TEXT_KEYS:
+        assert names(next(text for spdx, text, _ in templates if spdx == name)) == [name]
+    bsd = next(text for name, text, _ in templates if name == "BSD-3-Clause")
+    assert names(bsd.replace("the University", "Example Works")) == ["BSD-3-Clause"]
+
+
 def test_long_words_merge_alike():
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     other = tiktoken.Encoding("own", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
