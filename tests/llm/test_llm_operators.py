@@ -198,10 +198,14 @@ def test_related_licenses_are_told_apart():
     templates = licenses._templates()
     scanner = licenses.Scanner(templates, 0.8)
     names = lambda text: [x["name"] for x in scanner.scan(text.encode())]
-    for name in licenses.TEXT_KEYS:
-        assert names(next(text for spdx, text, _ in templates if spdx == name)) == [name]
+    assert [(name, names(f"some words before {text} and after")) for name, text, _ in templates] == [(name, [name]) for name, _, _ in templates]
     bsd = next(text for name, text, _ in templates if name == "BSD-3-Clause")
     assert names(bsd.replace("the University", "Example Works")) == ["BSD-3-Clause"]
+    for text, expected in {
+        "Released under the Apache License.": [], "released under the BSD License": [], "The film was released under the old license": [],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"], "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+    }.items():
+        assert names(text) == expected
 
 
 def test_long_words_merge_alike():

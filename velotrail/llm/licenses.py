@@ -143,7 +143,7 @@ class Scanner:
                 after = first + (size // 8 if long else 1)
                 for end in (reach, size) if long else (reach,):  # a second copy close by would hide the first one's anchors
                     pairs = align(ids[first:first + end].tolist(), template)
-                    if len(pairs) >= need:
+                    if len(pairs) >= need and keys <= {template[c] for _, c in pairs}:
                         after = first + pairs[-1][0] + 1
                         found.append({"name": name, "coverage": len(pairs) / size, "first_word": first + pairs[0][0], "last_word": after - 1, "n": len(pairs)})
                         break
