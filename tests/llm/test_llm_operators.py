@@ -184,6 +184,15 @@ def test_toxicity(spark, nothing):
     assert toxicity.fit_toxicity(nothing, labels).rate(nothing).count() == 0
 
 
+def test_rare_toxic_words_count(spark):
+    """Each made-up rude word stands in four toxic texts to learn from, once in each."""
+    draw = random.Random(4)
+    rows = [(k, " ".join([*(f"w{draw.randrange(50)}" for _ in range(30)), *[f"rude{k // 4 % 25}"] * (k % 4 == 0)]), int(k % 4 == 0)) for k in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, y int")
+    model = toxicity.fit_toxicity(docs, docs.filter("doc_id < 400").select("doc_id", F.col("y").alias("toxic")))
+    assert all((r["toxicity"] >= 0.5) == r["y"] for r in model.rate(docs).filter("doc_id >= 400").collect())
+
+
 def test_licenses(spark, nothing):
     filler = " ".join(f"word{k}" for k in range(50))
     cases = {f"{filler}\nLicensed under the Apache License, Version 2.0.\n{filler}": ["Apache-2.0"], filler: [], None: [],

@@ -25,9 +25,10 @@ from velotrail.llm.decontaminate import words_of
 from velotrail.llm.storage import small_batches
 
 SLOTS = 1 << 22
-DISCOUNT = 2.0
-BACKOFF = 0.9
-PASSAGE_WORDS = 3
+# Fewest errors on labelled documents kept out of the counts.
+DISCOUNT = 1.0
+BACKOFF = 0.5
+PASSAGE_WORDS = 1
 BINS = 2000
 
 
