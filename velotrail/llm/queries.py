@@ -13,6 +13,7 @@ from velotrail.llm.line_dedup import without_repeated_passages
 from velotrail.llm.repeated_spans import without_repeated_spans
 from velotrail.llm.sharding import into_shards
 from velotrail.llm.simhash import near_duplicates
+from velotrail.llm.token_alignment import Tokenizers, align_tokens
 from velotrail.llm.toxicity import fit_toxicity
 from velotrail.llm.url_filter import Rule, judge_urls
 from velotrail.session import table_path
@@ -91,3 +92,8 @@ def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """Per document the licence notices found in it, and the name of the one that covers its template best."""
     best = F.get(F.array_sort("notices", lambda a, b: F.when(a["coverage"] > b["coverage"], -1).when(a["coverage"] < b["coverage"], 1).otherwise(a["first_word"] - b["first_word"])), F.lit(0))
     return find_licenses(_table(spark, base, "documents")).select("doc_id", best["name"].alias("license"), best["coverage"].alias("coverage"), "notices")
+
+
+def align_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document how a byte-level and a piece tokenizer cut it, and how common its linked tokens are in the corpus."""
+    return align_tokens(_table(spark, base, "documents"), Tokenizers.read())
