@@ -306,7 +306,7 @@ def _totals(width: int):
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows ordered by part, its totals first: what each document of a run gets from its pairs."""
+    """For rows ordered by part, its totals first: what the documents of each run get from its pairs, as one list for the run."""
     for batch in batches:
         for row, pairs, sizes, rows, times, counts, best in zip(*(c.to_pylist() for c in batch.columns[1:])):
             if row is None:
@@ -317,8 +317,27 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, top = np.zeros((2, int(docs.max()) + 1), np.int64)
             np.add.at(total, docs, numbers[at] * often)
             np.add.at(top, docs, highest[at] * often)
-            held = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(held + row), pa.array(top[held]), pa.array(total[held])], ["row", "n_best", "count_sum"])
+            yield pa.RecordBatch.from_pydict({"row": [row], "top": [_squeezed(top)], "total": [_squeezed(total)]})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For lists ordered by block: their sums, as a row for each document."""
+    now, sums = None, np.zeros((2, 0), np.int64)
+
+    def settled() -> pa.RecordBatch:
+        held = np.flatnonzero(sums[1])
+        return pa.RecordBatch.from_arrays([pa.array(held + (now or 0)), *map(pa.array, sums[:, held])], ["row", "n_best", "count_sum"])
+
+    for batch in batches:
+        for row, top, total in zip(*(c.to_pylist() for c in batch.columns)):
+            if row != now:
+                yield settled()
+                now, sums = row, np.zeros((2, 0), np.int64)
+            more = np.array([_loosened(top), _loosened(total)])
+            if more.shape[1] > sums.shape[1]:
+                sums, more = more, sums
+            sums[:, :more.shape[1]] += more
+    yield settled()
 
 
 def align_tokens(docs: DataFrame, vocabularies: Tokenizers, id_col: str = "doc_id", text_col: str = "text", parts: int | None = None) -> DataFrame:
@@ -346,15 +365,15 @@ def align_tokens(docs: DataFrame, vocabularies: Tokenizers, id_col: str = "doc_i
 
     runs = found.filter("part is not null")
     totals = stored(
-        runs.select("part", "pairs", "sizes").repartition(partitions, "part").sortWithinPartitions("part")
+        runs.select("part", "pairs", "sizes").repartitionById(partitions, F.col("part") % partitions).sortWithinPartitions("part")
         .mapInArrow(_totals(width), "part int, pairs binary, counts binary, best binary"), "token-alignment")
     nothing = F.lit(None).cast("binary")
     both = runs.select("part", "row", "pairs", "sizes", "rows", "times", nothing.alias("counts"), nothing.alias("best")).unionByName(
         totals.select("part", F.lit(None).cast("long").alias("row"), "pairs", "counts", "best"), allowMissingColumns=True)
     shares = (
-        both.repartition(partitions, "part").sortWithinPartitions("part", F.col("row").asc_nulls_first())
-        .mapInArrow(_shares, "row long, n_best long, count_sum long")
-        .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
+        both.repartitionById(partitions, F.col("part") % partitions).sortWithinPartitions("part", F.col("row").asc_nulls_first())
+        .mapInArrow(_shares, "row long, top binary, total binary")
+        .repartition(partitions, "row").sortWithinPartitions("row").mapInArrow(_added, "row long, n_best long, count_sum long"))
     return found.filter("part is null").join(shares, "row", "left").select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
