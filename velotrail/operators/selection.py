@@ -31,7 +31,7 @@ def by_ids(df: DataFrame, key: str, ids: Sequence) -> DataFrame:
 
 def rows_for(df: DataFrame, ids: DataFrame, key: str = "activity_id") -> DataFrame:
     """Rows of ``df`` whose key appears in the table ``ids`` (a semi join)."""
-    return df.join(ids.select(key).distinct(), key, "left_semi")
+    return df.join(ids.select(key).distinct(), key, "left_semi").select(*df.columns)
 
 
 def paired_activity_ids(events: DataFrame) -> DataFrame:
@@ -76,3 +76,25 @@ def pending_activities(listing: DataFrame, cached_ids: DataFrame) -> DataFrame:
     return flagged.select(
         "activity_id", "athlete_id", "start_date_local", "type",
         F.when(F.col("__cached"), F.lit("cached")).otherwise(F.lit("pending")).alias("status"))
+
+
+def planned_versus_done(events: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per athlete and week (its Monday): workouts planned and ridden, and their planned and actual time and load.
+
+    A workout is done if its paired activity is listed. NULL and NaN add nothing; an activity
+    that several workouts name counts for each. Weeks are summed in one aggregate over the
+    workouts, joined to the distinct listing by activity.
+    """
+    load = F.nanvl(F.col("training_load"), F.lit(None).cast("double"))
+    actual = listing.dropDuplicates(["activity_id"]).select(
+        F.col("activity_id").alias("paired_activity_id"), F.lit(1).alias("listed"), F.col("moving_time").alias("done_time"), load.alias("load_done"))
+    workouts = events.filter(F.col("category") == "WORKOUT").select(
+        "athlete_id", F.trunc(F.to_date("start_date_local"), "week").alias("week"), "paired_activity_id", "moving_time", load.alias("load_planned"))
+
+    def total(c: str, kind: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+
+    return workouts.join(actual, "paired_activity_id", "left").groupBy("athlete_id", "week").agg(
+        F.count(F.lit(1)).alias("planned"), F.count("listed").alias("done"),
+        total("moving_time", "bigint").alias("planned_seconds"), total("done_time", "bigint").alias("done_seconds"),
+        total("load_planned", "double").alias("planned_load"), total("load_done", "double").alias("done_load"))
