@@ -1,3 +1,5 @@
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from velotrail.plans import refresh as refresh_job
 from velotrail.plans import rides as ride_jobs
 from velotrail.plans.rides import prepared_wellness
 from velotrail.session import new_run_dir
+from velotrail.sources import payloads
 from velotrail.sources.tables import read_table
 from velotrail.streaming import refresh
 
@@ -33,6 +36,35 @@ def test_refresh_in_batches_resumes_and_equals_batch_summary(spark):
     assert not problems, "\n".join(problems)
 
 
+def test_untouched_buckets_keep_their_files(spark):
+    """A made-up delivery of one ride, then a damaged one, then none at all."""
+    base = sf_dir("sf0.001")
+    recorded, wellness = read_table(spark, base, "ride_samples"), prepared_wellness(spark, base)
+    state = refresh.RefreshState(new_run_dir(spark, "test_buckets"), buckets=8)
+    refresher = refresh.RideRefresher(spark, recorded, wellness, state)
+    refresher.start()
+    before = {r["activity_id"]: r for r in refresher.summary().collect()}
+    ride = next(iter(before.values()))
+    millis = int(dt.datetime(ride["date"].year, ride["date"].month, ride["date"].day, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    data = json.dumps({"timestamp": {"0": millis, "1": millis + 10_000}, "distance": {"0": 0, "1": 50}, "altitude": {"0": 5, "1": 6}, "temperature": {"0": 9, "1": 9}})
+    landed = lambda text, hour: spark.createDataFrame([("made-up", ride["athlete_id"], text, dt.datetime(2024, 6, 1, hour))], payloads.PAYLOAD_SCHEMA)
+
+    refresher.process(landed(data, 1), 0)
+    lists = [refresh.bucket_folders(spark, state, k) for k in (-1, 0)]
+    changed = [k for k in lists[0] if lists[0][k] != lists[1][k]]
+    assert len(lists[0]) == 8 and len(changed) == 1
+    assert os.listdir(state.folder("summary", 0).removeprefix("file:")).count(f"bucket={changed[0]}") == 1
+    assert {x for x in os.listdir(state.folder("summary", 0).removeprefix("file:")) if x.startswith("bucket=")} == {f"bucket={changed[0]}"}
+    after = {r["activity_id"]: r for r in refresher.summary().collect()}
+    assert after.pop("made-up")["distance_meters"] == 50 and after == before
+
+    refresher.process(landed("{broken", 2), 1)
+    assert refresh.bucket_folders(spark, state, 1) == lists[1]
+    again = refresh.RideRefresher(spark, recorded, wellness, refresh.RefreshState(state.root, buckets=3))
+    again.start()
+    assert again.state.buckets == 8 and again.summary().count() == len(before) + 1
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
