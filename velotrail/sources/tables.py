@@ -8,6 +8,8 @@ repeats of a record. Nothing is inferred from the data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def version_of(spark: SparkSession, base: str, names: Sequence[str]) -> str:
+    """A name for the files that the tables consist of now; it changes when one is added, replaced or removed.
+
+    Only the listing of the files is read.
+    """
+    def listed(name: str) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base, name))
+        return files.select(F.xxhash64(F.lit(name), F.element_at(F.split("path", "/"), -1), "length", "modificationTime").cast("decimal(20,0)").alias("h"))
+
+    total = reduce(DataFrame.unionAll, map(listed, names)).agg(F.count("*"), F.sum("h")).first()
+    return f"{crc32(str(tuple(total)).encode()):08x}"
+
+
 def nan_as_null(c: Column) -> Column:
     """NULL where ``c`` is NaN; otherwise ``c``."""
     return F.nanvl(c, F.lit(None).cast("double"))
