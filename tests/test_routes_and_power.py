@@ -112,14 +112,15 @@ def day_context(spark):
                                        "watt_kg double")
 
 
+@pytest.mark.parametrize("gaps", ["fill", "interpolate"])
 @pytest.mark.parametrize("seconds", [1, 5, 30, 86400])
-def test_power_features_by_span_equal_whole_ride_windows(spark, seconds):
+def test_power_features_by_span_equal_whole_ride_windows(spark, seconds, gaps):
     samples = long_rides(spark)
     wellness = day_context(spark)
     full = wellness.withColumns({c: F.lit(None).cast("double") for c in ("atl", "ctl", "weight", "eftp")})
     enriched = rides.attach_wellness(rides.drop_repeated_records(samples), full)
-    expected = power.power_features(enriched)
-    got = power.power_features_by_span(samples.repartition(3, "seq"), wellness, span_seconds=seconds)
+    expected = power.power_features(enriched, gaps=gaps)
+    got = power.power_features_by_span(samples.repartition(3, "seq"), wellness, span_seconds=seconds, gaps=gaps)
     assert got.columns == expected.columns
     exp = {(r.activity_id, r.seq): r for r in expected.collect()}
     out = {(r.activity_id, r.seq): r for r in got.collect()}
@@ -129,6 +130,23 @@ def test_power_features_by_span_equal_whole_ride_windows(spark, seconds):
             assert out[key][c] == pytest.approx(row[c], rel=1e-9, abs=1e-9), (key, c)
 
 
+@pytest.mark.parametrize(("seconds", "block"), [(1, 1), (30, 7), (86400, 25), (3600, 1000)])
+def test_power_curve_does_not_depend_on_blocks(spark, seconds, block):
+    """Runs that start in one block or span and end in another count like any other."""
+    samples = long_rides(spark)
+    listing = spark.createDataFrame([("a", "Ride"), ("b", "VirtualRide")], "activity_id string, type string")
+    rides_, best = {}, {}
+    for r in samples.dropDuplicates(["activity_id", "seq"]).orderBy("activity_id", "timestamp", "seq").collect():
+        rides_.setdefault(r["athlete_id"], []).append(r["power"])
+    for athlete, watts in rides_.items():
+        for d in (1, 2, 5, 12):
+            runs = [watts[k:k + d] for k in range(len(watts) - d + 1)]
+            if full := [sum(run) / d for run in runs if None not in run]:
+                best[athlete, d] = max(full)
+    got = power.power_curve(samples.repartition(3, "seq"), listing, newest="2024-05-03", durations=(1, 2, 5, 12), span_seconds=seconds, block=block)
+    assert {(r["athlete_id"], r["duration_samples"]): pytest.approx(r["best_mean_power"]) for r in got.collect()} == best
+
+
 def test_power_features_by_span_rejects_spans_across_days(spark):
     with pytest.raises(ValueError):
         power.power_features_by_span(long_rides(spark), day_context(spark), span_seconds=7)

@@ -1,11 +1,10 @@
 """Power-model features and the best-mean-power curve.
 
-``power_features_by_span`` computes the carried-forward features per ride and
-time span, with what each span needs from earlier ones carried through one small
-per-span table. ``power_features`` (both gap policies) and ``power_curve`` work
-ride by ride in windows partitioned by ``activity_id`` and ordered by
-``(timestamp, seq)``; the planned-ride exclusion and the wellness lookup are
-joins on ``activity_id`` too, so the samples cross the network once.
+``power_features_by_span`` computes the features per ride and time span, with what
+each span needs from others carried through small per-span tables, and
+``power_curve`` works in overlapping blocks of a ride's samples, so no task holds a
+whole long ride. ``power_features`` gives the same features ride by ride in plain
+windows partitioned by ``activity_id``, for rides that are known to be short.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from velotrail.constants import POWER_FEATURES, POWER_LABEL
 from velotrail.functions.terrain import positive_part
 from velotrail.operators import spans
 from velotrail.operators.quality import assert_finite
-from velotrail.operators.rides import drop_repeated_records, ride_window
+from velotrail.operators.rides import ride_window
 from velotrail.operators.series import delta, filled, interpolate, rolling_mean, running
 from velotrail.operators.selection import exclude_planned
 
@@ -63,16 +62,15 @@ def power_features(enriched: DataFrame, events: DataFrame | None = None, gaps: s
         rolling_mean("grade", 5, w).alias("grade_5s_avg"),
         rolling_mean("grade", 30, w).alias("grade_30s_avg"),
     )
-    complete = smoothed.select(*FEATURE_COLUMNS).na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
-    return assert_finite(complete, [*POWER_FEATURES, POWER_LABEL], "power features")
+    return _complete(smoothed.select(*FEATURE_COLUMNS))
 
 
 _SPAN_INPUT = ("activity_id", "seq", "timestamp", "distance", "altitude", "grade", "temperature", "power")
 _CONTEXT = ("atl_start", "ctl_start", "watt_kg")
 
 
-def _span_context(samples: DataFrame, wellness: DataFrame, events: DataFrame | None, seconds: int) -> DataFrame:
-    """Per ride and span: the rider's starting loads and watts per kilogram, gaps filled along the ride.
+def _span_context(samples: DataFrame, wellness: DataFrame, events: DataFrame | None, seconds: int, fill: bool) -> DataFrame:
+    """Per ride and span: the rider's starting loads and watts per kilogram, with ``fill`` also where a day has none.
 
     Built from a partial aggregate of the sample scan (three columns), so it costs no
     exchange of the samples. A span lies within one day, so the day's wellness applies
@@ -86,6 +84,8 @@ def _span_context(samples: DataFrame, wellness: DataFrame, events: DataFrame | N
     if events is not None:
         days = exclude_planned(days, events)
     ctx = days.join(wellness.select("athlete_id", "date", *_CONTEXT), ["athlete_id", "date"], "left")
+    if not fill:
+        return ctx.select("activity_id", spans.SPAN, *_CONTEXT)
     order = spans.spans_in_order()
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -173,8 +173,8 @@ def _span_carries(rows: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: DataFrame | None = None,
-                           span_seconds: int = spans.SPAN_SECONDS, keep_span: bool = False) -> DataFrame:
-    """The same rows as ``power_features`` with gaps carried forward, computed per ride and time span.
+                           span_seconds: int = spans.SPAN_SECONDS, keep_span: bool = False, gaps: str = "fill") -> DataFrame:
+    """The same rows as ``power_features``, computed per ride and time span.
 
     ``samples`` are typed with NaN as NULL (repeats allowed); ``wellness`` is the
     prepared daily table. The samples are shuffled once, on ``(activity_id, span)``.
@@ -187,15 +187,29 @@ def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: Data
     ride. Each ride is taken to belong to one athlete. ``span_seconds`` must divide a
     day. With ``keep_span`` the span column stays, so later per-span windows
     (``spans.training_windows``) need no new exchange.
+
+    With ``gaps="interpolate"`` the filled rows are checkpointed once under
+    ``spark.checkpoint.dir``: the rolling means need the ends of earlier spans with their
+    gaps filled, and those may depend on later spans.
     """
+    if gaps not in ("fill", "interpolate"):
+        raise ValueError(f"gaps must be 'fill' or 'interpolate', not {gaps!r}")
     if 86400 % span_seconds:
         raise ValueError("span_seconds must divide 86400 so that a span lies within one day")
     records = spans.distinct_records(samples.select(*_SPAN_INPUT), span_seconds)
     rows = _span_rows(records)
-    carries = _span_carries(rows, _span_context(samples, wellness, events, span_seconds))
+    carries = _span_carries(rows, _span_context(samples, wellness, events, span_seconds, fill=gaps == "fill"))
     joined = rows.join(carries, ["activity_id", spans.SPAN], "inner")
     first = F.col("__p") == 1
     step = F.when(first, F.col("__fd_distance")).otherwise(F.col("__dd"))
+    columns = [*FEATURE_COLUMNS, spans.SPAN] if keep_span else list(FEATURE_COLUMNS)
+    if gaps == "interpolate":
+        gappy = joined.select(
+            "activity_id", "seq", "timestamp", spans.SPAN, "grade", "temperature", "power", *_CONTEXT, F.col("distance").alias("distance_meters"),
+            step.alias("distance_diff"), F.coalesce(F.when(first, F.col("__fd_grade")).otherwise(F.col("__gd")), F.lit(0.0)).alias("grade_diff"),
+            (F.col("__asc_carry") + positive_part(F.col("__fd_altitude")) + F.col("__asc")).alias("ascent_meters"))
+        filled_rows = spans.interpolate(gappy, [c for c in _FILLED if c not in ("ascent_meters", "grade_diff")]).checkpoint(eager=True)
+        return _complete(spans.rolling_means(filled_rows, _SPAN_MEANS).select(*columns))
     values = {
         "ascent_meters": F.col("__asc_carry") + positive_part(F.col("__fd_altitude")) + F.col("__asc"),
         "distance_diff": F.coalesce(step, F.col("__ff_dd"), F.col("__fd_distance"), F.col("__fwd_step"),
@@ -214,14 +228,18 @@ def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: Data
         t_sum, t_cnt = spans.tail_sum_count(
             F.coalesce(F.col(f"__carry_{out}"), F.array().cast("array<struct<v:double>>")), F.lit(k) - F.col("__p"))
         means[out] = F.when(count + t_cnt > 0, (total + t_sum) / (count + t_cnt))
-    smoothed = gapless.withColumns(means)
-    columns = [*FEATURE_COLUMNS, spans.SPAN] if keep_span else list(FEATURE_COLUMNS)
-    complete = smoothed.select(*columns).na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
+    return _complete(gapless.withColumns(means).select(*columns))
+
+
+def _complete(features: DataFrame) -> DataFrame:
+    """Rows with every feature and the label; a NaN or infinity among them fails the query."""
+    complete = features.na.drop("any", subset=[*POWER_FEATURES, POWER_LABEL])
     return assert_finite(complete, [*POWER_FEATURES, POWER_LABEL], "power features")
 
 
 CURVE_DURATIONS = (5, 30, 60, 300, 1200)
 CYCLING_TYPES = ("Ride", "VirtualRide")
+CURVE_BLOCK = 20_000
 
 
 def eligible_rides(samples: DataFrame, listing: DataFrame, newest: _dt.date, days: int,
@@ -235,25 +253,30 @@ def eligible_rides(samples: DataFrame, listing: DataFrame, newest: _dt.date, day
 
 
 def power_curve(samples: DataFrame, listing: DataFrame, newest: _dt.date | str = "2024-12-31", days: int = 90,
-                durations: Sequence[int] = CURVE_DURATIONS, types: Sequence[str] = CYCLING_TYPES) -> DataFrame:
+                durations: Sequence[int] = CURVE_DURATIONS, types: Sequence[str] = CYCLING_TYPES,
+                span_seconds: int = spans.SPAN_SECONDS, block: int = CURVE_BLOCK) -> DataFrame:
     """Per athlete and run length ``d``: the best mean power over ``d`` consecutive samples with power.
 
-    Window sums come from running prefix sums minus the prefix ``d`` rows back, so
-    the cost per sample does not grow with ``d``. A run is full when all ``d`` samples
-    carry power; runs never span rides.
+    Samples are numbered along their ride and dealt into blocks of ``block`` samples. A block
+    also gets the last samples of the one before, as many as the longest run reaches back, so
+    every run lies within a block and a long ride is many tasks. Sums over a run come from
+    running sums minus those ``d`` rows back, so the cost per sample does not grow with ``d``.
+    A run is full when all ``d`` samples carry power; runs never span rides.
     """
     if isinstance(newest, str):
         newest = _dt.date.fromisoformat(newest)
     rides = samples.join(eligible_rides(samples, listing, newest, days, types), "activity_id", "left_semi")
-    records = drop_repeated_records(rides)
-    w = ride_window()
-    prefixed = records.select(
-        "activity_id", "athlete_id", "timestamp", "seq",
-        F.row_number().over(w).alias("__n"),
-        F.sum(F.coalesce(F.col("power"), F.lit(0.0))).over(running(w)).alias("__psum"),
-        F.count("power").over(running(w)).alias("__pcount"),
-    )
-    lagged = prefixed.select(
+    records = spans.distinct_records(rides.select("activity_id", "athlete_id", "timestamp", "seq", "power"), span_seconds)
+    placed = spans.with_position(records, "__at").select("activity_id", "athlete_id", "power", "__at")
+    reach = max(durations) - 1
+    block = max(block, reach)
+    own = F.floor(F.col("__at") / block)
+    blocks = F.when(F.col("__at") % block >= block - reach, F.array(own, own + 1)).otherwise(F.array(own))
+    w = Window.partitionBy("activity_id", "__block").orderBy("__at")
+    summed = placed.withColumn("__block", F.explode(blocks)).select(
+        "activity_id", "__block", "athlete_id", "__at", F.row_number().over(w).alias("__n"),
+        F.sum(F.coalesce(F.col("power"), F.lit(0.0))).over(running(w)).alias("__psum"), F.count("power").over(running(w)).alias("__pcount"))
+    lagged = summed.select(
         "athlete_id", "__n", "__psum", "__pcount",
         *[F.coalesce(F.lag("__psum", d).over(w), F.lit(0.0)).alias(f"__ps{d}") for d in durations],
         *[F.coalesce(F.lag("__pcount", d).over(w), F.lit(0)).alias(f"__pc{d}") for d in durations],

@@ -131,6 +131,84 @@ def fill_gaps(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return joined.withColumns(fills).drop(*helpers)
 
 
+def _span_counts(records: DataFrame) -> DataFrame:
+    """Per ride and span: how many samples its earlier spans hold (``__offset``)."""
+    sizes = records.groupBy(RIDE, SPAN).agg(F.count(reading_all(F.lit(1), records)).alias("__n"))
+    return sizes.select(RIDE, SPAN, F.coalesce(F.sum("__n").over(_before(spans_in_order())), F.lit(0)).alias("__offset"))
+
+
+def with_position(records: DataFrame, out: str) -> DataFrame:
+    """Adds each sample's position in its ride, from 0. ``records`` carry their span (see ``distinct_records``)."""
+    local = records.withColumn(out, F.row_number().over(span_window()) - 1)
+    joined = local.join(_span_counts(records), [RIDE, SPAN])
+    return joined.withColumn(out, F.col(out) + F.col("__offset")).drop("__offset")
+
+
+def interpolate(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each gap in ``columns`` filled linearly, by sample position, between the ride's nearest known values.
+
+    Gaps at either end of a ride take the nearest known value. The same values as
+    ``series.interpolate`` over rides: a gap that reaches across spans finds its last known
+    point carried forward from earlier spans, and its next one carried back from later spans.
+    ``records`` carry their span.
+    """
+    forward = span_window()
+    backward = Window.partitionBy(RIDE, SPAN).orderBy(F.desc("timestamp"), F.desc("seq"))
+    placed = records.withColumn("__pos", F.row_number().over(forward).cast("double"))
+
+    def point(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).cast("double").alias("v")))
+
+    def moved(known: Column, by: Column) -> Column:
+        return F.when(known.isNotNull(), F.struct((known["p"] + by).alias("p"), known["v"].alias("v")))
+
+    local = placed.withColumns({
+        **{f"__prev_{c}": F.last(point(c), ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, 0)) for c in columns},
+        **{f"__next_{c}": F.last(point(c), ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, 0)) for c in columns}})
+    ends = placed.groupBy(RIDE, SPAN).agg(
+        F.count(reading_all(F.lit(1), records)).alias("__n"),
+        *[end(point(c)).alias(f"__{name}_{c}") for c in columns for name, end in (("first", F.min), ("last", F.max))])
+    order = spans_in_order()
+    ends = ends.withColumn("__offset", F.coalesce(F.sum("__n").over(_before(order)), F.lit(0)))
+    ends = ends.withColumns({f"__{end}_{c}": moved(F.col(f"__{end}_{c}"), F.col("__offset")) for c in columns for end in ("first", "last")})
+    later = _before(Window.partitionBy(RIDE).orderBy(F.desc(SPAN)))
+    carries = ends.select(
+        RIDE, SPAN, "__offset", *[F.last(f"__last_{c}", ignorenulls=True).over(_before(order)).alias(f"__fwd_{c}") for c in columns],
+        *[F.last(f"__first_{c}", ignorenulls=True).over(later).alias(f"__back_{c}") for c in columns])
+    joined = local.join(carries, [RIDE, SPAN])
+    pos, values = F.col("__pos") + F.col("__offset"), {}
+    for c in columns:
+        prev = F.coalesce(moved(F.col(f"__prev_{c}"), F.col("__offset")), F.col(f"__fwd_{c}"))
+        after = F.coalesce(moved(F.col(f"__next_{c}"), F.col("__offset")), F.col(f"__back_{c}"))
+        between = prev["v"] + (after["v"] - prev["v"]) * (pos - prev["p"]) / (after["p"] - prev["p"])
+        values[c] = F.coalesce(F.col(c).cast("double"), F.when(prev.isNotNull() & after.isNotNull(), between), prev["v"], after["v"])
+    return joined.select(*[values[c].alias(c) if c in values else F.col(c) for c in records.columns])
+
+
+def rolling_means(records: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+    """Adds ``{out: (column, rows)}``: the mean over a sample and up to ``rows - 1`` before it in its ride.
+
+    ``records`` carry their span and are read twice (rows and the ends of spans); pass a
+    checkpointed or written table when they are expensive to compute.
+    """
+    w = span_window()
+    placed = records.withColumns({"__p": F.row_number().over(w), "__n": F.count(F.lit(1)).over(Window.partitionBy(RIDE, SPAN))})
+
+    def tail(c: str, rows: int) -> Column:
+        kept = F.col("__p") > F.col("__n") - F.lit(rows - 1)
+        return F.transform(F.array_sort(F.collect_list(F.when(kept, F.struct("__p", F.col(c).alias("v"))))), lambda x: F.struct(x["v"].alias("v")))
+
+    tails = placed.groupBy(RIDE, SPAN).agg(*[tail(c, rows).alias(out) for out, (c, rows) in means.items()])
+    carries = tails.select(RIDE, SPAN, *[
+        F.flatten(F.collect_list(out).over(spans_in_order().rowsBetween(-(rows - 1), -1))).alias(f"__carry_{out}") for out, (_, rows) in means.items()])
+    found = {}
+    for out, (c, rows) in means.items():
+        frame = w.rowsBetween(-(rows - 1), Window.currentRow)
+        before, known = tail_sum_count(F.col(f"__carry_{out}"), F.lit(rows) - F.col("__p"))
+        found[out] = F.try_divide(F.coalesce(F.sum(c).over(frame), F.lit(0.0)) + before, (F.count(c).over(frame) + known).cast("double"))
+    return placed.join(carries, [RIDE, SPAN]).withColumns(found).select(*records.columns, *means)
+
+
 def tail_sum_count(tail: Column, take: Column) -> tuple[Column, Column]:
     """Sum and count of the non-null ``v`` fields among the last ``take`` elements of ``tail``."""
     start = F.greatest(F.size(tail) - take + F.lit(1), F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velotrail.constants import POWER_FEATURES, POWER_LABEL
 from velotrail.ml import scale, split
 from velotrail.operators import power, spans
-from velotrail.plans.rides import enriched_samples, prepared_wellness
+from velotrail.plans.rides import prepared_wellness
 from velotrail.plans.sql_parts import DISTINCT_SAMPLES_CTE, PREPARED_WELLNESS_CTE
 from velotrail.session import shared_dir
 from velotrail.sources.tables import read_samples, read_table
@@ -17,14 +17,10 @@ MODEL_COLUMNS = (*POWER_FEATURES, POWER_LABEL)
 
 
 def feature_rows(spark: SparkSession, base: str, gaps: str = "fill") -> DataFrame:
-    """Power features of every unplanned recorded ride (not written).
-
-    Carried-forward gaps run per ride and time span; interpolation runs per ride.
-    """
+    """Power features of every unplanned recorded ride (not written), computed per ride and time span."""
+    shared_dir(spark)
     events = read_table(spark, base, "calendar_events")
-    if gaps == "fill":
-        return power.power_features_by_span(read_samples(spark, base), prepared_wellness(spark, base), events)
-    return power.power_features(enriched_samples(spark, base), events, gaps=gaps)
+    return power.power_features_by_span(read_samples(spark, base), prepared_wellness(spark, base), events, gaps=gaps)
 
 
 def spanned_feature_rows(spark: SparkSession, base: str) -> DataFrame:
