@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from velotrail.functions import (avg_speed_kmh, band_color, checkpoint_label, format_hm, format_hms, haversine_m,
+from velotrail.functions import (avg_speed_kmh, band_color, checkpoint_label, format_hm, format_hms, haversine_m, km_label,
                                  slope_band, slope_pct, truncate_toward_zero, uniform_draw)
 
 
@@ -56,6 +56,10 @@ def test_checkpoint_labels(spark):
         "0-25%", "0-50%", "0-75%", "0-100%"]
 
 
+def test_km_labels(spark):
+    assert [one(spark, km_label(F.lit(m))) for m in (12344.9, 5000.0, 700.0, 0.0, 12300.0)] == ["12.34 km", "5.0 km", "0.7 km", "0.0 km", "12.3 km"]
+
+
 def test_truncate_toward_zero(spark):
     assert one(spark, truncate_toward_zero(F.lit(3.9))) == 3.0
     assert one(spark, truncate_toward_zero(F.lit(-3.9))) == -3.0

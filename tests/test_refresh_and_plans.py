@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from support import diff_results, duckdb_over, sf_dir
+from velotrail.operators import selection
 from velotrail.plans import refresh as refresh_job
 from velotrail.plans import rides as ride_jobs
 from velotrail.plans.rides import prepared_wellness
@@ -91,6 +92,16 @@ def test_ride_summary_plan_scans_and_shuffles_samples_once_without_python(spark)
     assert any("ReusedExchange" in line for line in lines), text
 
 
+def test_rows_are_picked_by_id_and_date(spark):
+    listing = read_table(spark, sf_dir("sf0.001"), "activity_listing")
+    ids = sorted({r["activity_id"] for r in listing.collect()})[:3]
+    wanted = spark.createDataFrame([(i,) for i in [*ids, ids[0], "nowhere"]], "activity_id string")
+    expected = sorted(r for r in listing.collect() if r["activity_id"] in ids)
+    assert sorted(selection.by_ids(listing, "activity_id", ids).collect()) == sorted(selection.rows_for(listing, wanted).collect()) == expected
+    ranges = [selection.in_date_range(listing, "start_date_local", *days).count() for days in (("2024-03-01", "2024-03-31"), ("01/03/2024", "31/03/2024"), (dt.date(2024, 3, 1), dt.date(2024, 3, 31)))]
+    assert len(set(ranges)) == 1 and ranges[0] > 0
+
+
 def test_scans_prune_columns(spark):
     text = plan_text(ride_jobs.activity_counts(spark, sf_dir("sf0.001")))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]

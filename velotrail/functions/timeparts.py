@@ -29,8 +29,13 @@ def epoch_millis_to_wall_clock(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis.cast("long"), F.expr(_EPOCH_NTZ))
 
 
+def day_of(day: _dt.date | str) -> _dt.date:
+    """A date given as such, as ``yyyy-mm-dd`` or as ``dd/mm/yyyy``."""
+    if isinstance(day, _dt.date):
+        return day
+    return _dt.datetime.strptime(day, "%d/%m/%Y" if "/" in day else "%Y-%m-%d").date()
+
+
 def ntz_midnight(day: _dt.date | str) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal at 00:00 of ``day``; folds to a constant the scan can push down."""
-    if isinstance(day, str):
-        day = _dt.date.fromisoformat(day)
-    return F.expr(f"TIMESTAMP_NTZ'{day.isoformat()} 00:00:00'")
+    """A ``TIMESTAMP_NTZ`` literal at 00:00 of ``day`` (see ``day_of``); folds to a constant the scan can push down."""
+    return F.expr(f"TIMESTAMP_NTZ'{day_of(day).isoformat()} 00:00:00'")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.functions.timeparts import ntz_midnight
+from velotrail.functions.timeparts import day_of, ntz_midnight
 
 
 def in_date_range(df: DataFrame, column: str, start: _dt.date | str, end: _dt.date | str | None = None) -> DataFrame:
@@ -18,9 +18,7 @@ def in_date_range(df: DataFrame, column: str, start: _dt.date | str, end: _dt.da
     """
     cond = F.col(column) >= ntz_midnight(start)
     if end is not None:
-        if isinstance(end, str):
-            end = _dt.date.fromisoformat(end)
-        cond = cond & (F.col(column) < ntz_midnight(end + _dt.timedelta(days=1)))
+        cond = cond & (F.col(column) < ntz_midnight(day_of(end) + _dt.timedelta(days=1)))
     return df.filter(cond)
 
 
