@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrail.llm.storage import small_batches, stored
+from velotrail.llm.storage import named, numbered, small_batches, stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -34,7 +34,6 @@ DICTIONARY_WORDS = 1_500_000
 FOLDED_BYTES = 96
 BUCKETS = 1 << 15
 ROWS = 500
-COLD = np.uint32(1 << 31)
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -59,23 +58,33 @@ def _let(value: Column, use) -> Column:
 
 def fold_words(words: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of each word in an array of words of at most ``FOLDED_BYTES`` bytes; null for longer ones."""
+    nothing = F.array().cast("array<int>")
 
     def encode(buckets: Column, word: Column) -> Column:
         def rank(token: Column) -> Column:
             return F.get(buckets, (F.crc32(token.cast("binary")) % BUCKETS).cast("int"))[token]
 
-        def merged(parts: Column, _: Column) -> Column:
-            pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: rank(F.concat(F.get(parts, k - 1), F.get(parts, k))))
+        def merged(state: Column, _: Column) -> Column:
+            parts, pairs = state["parts"], state["pairs"]
 
-            def merge(k: Column) -> Column:  # the first of the lowest pairs, from 1
-                return F.concat(F.slice(parts, F.lit(1), k - 1), F.array(F.concat(F.get(parts, k - 1), F.get(parts, k))), F.slice(parts, k + 2, F.size(parts)))
+            def merge(k: Column) -> Column:
+                """The first of the lowest pairs, the k-th from 1, becomes one part; only the pairs on either side of it get new ranks."""
+                def around(whole: Column) -> Column:
+                    return F.struct(
+                        F.concat(F.slice(parts, F.lit(1), k - 1), F.array(whole), F.slice(parts, k + 2, F.size(parts))).alias("parts"),
+                        F.concat(F.slice(pairs, F.lit(1), F.greatest(k - 2, F.lit(0))), F.when(k > 1, F.array(rank(F.concat(F.get(parts, k - 2), whole)))).otherwise(nothing),
+                                 F.when(k < F.size(pairs), F.array(rank(F.concat(whole, F.get(parts, k + 1))))).otherwise(nothing), F.slice(pairs, k + 2, F.size(pairs))).alias("pairs"))
 
-            return F.when(F.size(parts) < 2, parts).otherwise(
-                _let(pairs, lambda r: _let(F.array_position(r, F.array_min(r)).cast("int"), lambda k: F.when(k.isNull(), parts).otherwise(merge(k)))))
+                return _let(F.concat(F.get(parts, k - 1), F.get(parts, k)), around)
+
+            lowest = F.array_min(pairs)
+            return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(pairs, lowest).cast("int"), merge))
 
         def fold(name: Column) -> Column:
             parts = F.split(name, "")
-            return F.transform(F.aggregate(F.sequence(F.lit(1), F.length(name)), parts, merged), rank)
+            pairs = F.transform(F.sequence(F.lit(1), F.length(name) - 1), lambda k: rank(F.substr(name, k, F.lit(2))))
+            start = F.struct(parts.alias("parts"), pairs.alias("pairs"))
+            return F.transform(F.aggregate(F.sequence(F.lit(3), F.length(name) + 1), start, merged)["parts"], rank)
 
         return _let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda name: _let(
             rank(name), lambda whole: F.when(whole.isNotNull(), F.array(whole)).when(F.length(name) <= FOLDED_BYTES, fold(name))))
@@ -131,75 +140,89 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(k, ROWS)
 
 
-def _look_up(dictionary, names: list[str]):
-    """Ids of each row's words; a word that isn't in the dictionary gets ``COLD`` plus its place among the row's other words."""
+def _look_up(dictionary, ranks, decode: bool, names: list[str]):
+    """Each row's ids (and with ``decode`` their bytes) in stretches, and the words that belong between the stretches, as the dictionary doesn't have them."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, checks, starts, flat = dictionary.value
+        piece = _pieces(ranks.value) if decode else None
         for batch in (part for whole in batches for part in _parts(whole)):
             lists = batch.column("pieces")
             coded = lists.flatten().dictionary_encode()
             unique = coded.dictionary.cast(pa.binary()).to_pylist()
             sought = np.array([xxhash.xxh64_intdigest(w, 42) for w in unique], np.uint64).view(np.int64)
             place = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 2)
-            place[(hashes[place] != sought) | (checks[place] != np.fromiter(map(crc32, unique), np.int64, len(unique)))] = -1
+            unknown = (hashes[place] != sought) | (checks[place] != np.fromiter(map(crc32, unique), np.int64, len(unique)))
+            # Words that are too long to fold are merged here, and follow the dictionary's ids.
+            own = {k: merge_long(unique[k], ranks.value) for k in np.flatnonzero(unknown).tolist() if len(unique[k]) > FOLDED_BYTES}
+            begins, lengths = starts[place], starts[place + 1] - starts[place]
+            held, end = [flat], len(flat)
+            for k, ids in own.items():
+                begins[k], lengths[k], unknown[k] = end, len(ids), False
+                held.append(np.array(ids, np.uint32))
+                end += len(ids)
+            values = np.concatenate(held) if own else flat
             codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-            ids, others, begin = [], [], 0
+            found, texts, others, begin = [], [], [], 0
             for end in ends.tolist():
-                at, row = place[codes[begin:end]], codes[begin:end]
-                cold = at < 0
-                rare, number = np.unique(row[cold], return_inverse=True)
-                lengths = np.where(cold, 1, starts[at + 1] - starts[at])
-                out = flat[_ragged(np.where(cold, 0, starts[at]), lengths)]
-                out[(np.cumsum(lengths) - lengths)[cold]] = COLD + number.astype(np.uint32)
-                ids.append(out.tobytes())
-                others.append(coded.dictionary.take(pa.array(rare, pa.int64())).to_pylist() if len(rare) else [])
+                row = codes[begin:end]
+                cold = np.flatnonzero(unknown[row])
+                many = np.where(unknown[row], 0, lengths[row])
+                ids = values[_ragged(begins[row], many)]
+                cuts = [0, *(np.cumsum(many)[cold]).tolist(), len(ids)]
+                found.append([ids[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])])
+                others.append(coded.dictionary.take(pa.array(row[cold])).to_pylist() if len(cold) else [])
+                if decode:
+                    texts.append([b"".join(map(piece.__getitem__, ids[a:b].tolist())) for a, b in zip(cuts, cuts[1:])])
                 begin = end
             kept = batch.drop_columns(["pieces"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(ids, pa.binary()), pa.array(others, pa.list_(pa.string()))], names)
+            columns = [pa.array(others, pa.list_(pa.string())), pa.array(found, pa.list_(pa.binary()))] + [pa.array(texts, pa.list_(pa.binary()))] * decode
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names)
 
     return rows
 
 
-def _fill_in(ranks, names: list[str]):
-    """Puts the ids of the folded words where ``_look_up`` left marks."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
-            filled = []
-            for ids, words, folded in zip(batch.column("ids"), batch.column("_words"), batch.column("_folded")):
-                ids = np.frombuffer(ids.as_py(), np.uint32)
-                if len(words := words.as_py()):
-                    parts = [merge_long(w.encode(), ranks.value) if x is None else x for w, x in zip(words, folded.as_py())]
-                    lengths_of = np.fromiter(map(len, parts), np.int64, len(parts))
-                    own = np.cumsum(lengths_of) - lengths_of
-                    cold = ids >= COLD
-                    number = np.where(cold, ids - COLD, 0).astype(np.int64)
-                    values = np.concatenate([ids, np.array([t for x in parts for t in x], np.uint32)])
-                    ids = values[_ragged(np.where(cold, len(ids) + own[number], np.arange(len(ids))), np.where(cold, lengths_of[number], 1))]
-                filled.append(ids.astype("<u4").tobytes())
-            kept = batch.drop_columns(["ids", "_words", "_folded"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(filled, pa.binary())], names)
+def _join(stretches: Column, between: Column) -> Column:
+    """Binary pieces one after the other: a stretch, what follows it, the next stretch, and so on."""
+    def joined(follows: Column) -> Column:
+        return F.array_join(F.transform(stretches, lambda part, k: F.concat(part.cast("string"), F.coalesce(F.get(follows, k).cast("string"), F.lit("")))), "")
 
-    return rows
+    return F.when(F.size(stretches) == 1, F.get(stretches, F.lit(0))).otherwise(_let(between, joined).cast("binary"))
 
 
-def _declared(fields: list[T.StructField], *more: str) -> str:
-    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), *more])
+def _as_bytes(ids: Column) -> Column:
+    """Ids as four bytes each, lowest first."""
+    def turned(k: Column) -> Column:
+        k = k.cast("long")
+        return sum((F.shiftleft(F.shiftright(k, 8 * at).bitwiseAND(F.lit(255)), 24 - 8 * at) for at in range(1, 4)), F.shiftleft(k.bitwiseAND(F.lit(255)), 24))
+
+    return F.unhex(F.array_join(F.transform(ids, lambda k: F.lpad(F.hex(turned(k)), 8, "0")), ""))
+
+
+def _token_names(ranks: dict[bytes, int]) -> Column:
+    """The tokens by rank, a character per byte, as one literal."""
+    names = [""] * (max(ranks.values(), default=0) + 1)
+    for token, rank in ranks.items():
+        names[rank] = token.decode("latin-1")
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """``docs`` without ``text_col`` and with ``ids``: the text's token ids, each as four bytes, lowest first.
 
     Special tokens in a text are ordinary text. A null or empty text has no ids. Rows are
-    encoded each for itself, so repeated rows and ties need no rule. With ``decoded``, a column
-    of that name gets the bytes decoded from the ids, in the same pass. Columns called ``ids``,
-    ``pieces`` or with an underscore in front are replaced.
+    encoded each for itself, so repeated rows and ties need no rule; an empty table gives an
+    empty result. With ``decoded``, a column of that name gets the bytes decoded from the ids,
+    in the same pass. Other columns stay as they are, whatever their names; only ``ids`` and
+    ``decoded`` are replaced.
     """
     small_batches(docs)
     context = docs.sparkSession.sparkContext
-    fields = [f for f in docs.schema if f.name not in (text_col, "ids", "pieces", decoded) and not f.name.startswith("_")]
+    columns = numbered(docs)
+    text = columns.columns[docs.columns.index(text_col)]
+    fields = [f for f, name in zip(columns.schema, docs.columns) if name not in (text_col, "ids", decoded)]
     names = [f.name for f in fields]
-    split = docs.select(*names, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("pieces"))
+    split = columns.select(*names, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERN), F.lit(0)).alias("pieces"))
 
     # The dictionary: words by two hashes, and where their ids start among all ids. The last two entries are no words.
     frequent = _frequent(split.select("pieces")).select("word", F.get(fold_words(F.array("word"), ranks), F.lit(0)).alias("ids"))
@@ -211,33 +234,39 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     dictionary = context.broadcast((
         np.append(hashes[order], [2**63 - 1] * 2), np.append(checks[order], [-1] * 2).astype(np.int64), np.concatenate(([0], np.cumsum(lengths[order]), [0, 0])).astype(np.int64), flat))
 
-    looked_up = split.mapInArrow(_look_up(dictionary, [*names, "ids", "_words"]), _declared(fields, "ids binary", "_words array<string>"))
-    folded = looked_up.withColumn("_folded", fold_words(F.col("_words"), ranks))
-    fill_in = _fill_in(context.broadcast(ranks), [*names, "ids"])
-    if decoded is None:
-        return folded.mapInArrow(fill_in, _declared(fields, "ids binary"))
-    decode = _decode(context.broadcast(_pieces(ranks)), len(names), [*names, "ids", decoded])
-    return folded.mapInArrow(lambda batches: decode(fill_in(batches)), _declared(fields, "ids binary", f"`{decoded}` binary"))
+    more = ["words", "found", *["texts"] * (decoded is not None)]
+    looked_up = split.mapInArrow(_look_up(dictionary, context.broadcast(ranks), decoded is not None, [*names, *more]),
+                                 _declared(fields, "words array<string>", "found array<binary>", *["texts array<binary>"] * (decoded is not None)))
+    own = named(docs, without=(text_col, "ids", *([decoded] if decoded else [])))
 
+    def filled(folded: Column) -> Column:
+        out = [_join(F.col("found"), F.transform(folded, _as_bytes)).alias("ids")]
+        if decoded is not None:
+            spelt = _let(_token_names(ranks), lambda tokens: F.transform(folded, lambda ids: F.encode(F.array_join(F.transform(ids, lambda k: F.get(tokens, k)), ""), "ISO-8859-1")))
+            out.append(_join(F.col("texts"), spelt).alias("decoded"))
+        return F.struct(*out)
 
-def _pieces(ranks: dict[bytes, int]) -> dict[int, bytes]:
-    return {rank: token for token, rank in ranks.items()}
+    whole = looked_up.withColumn("filled", _let(fold_words(F.col("words"), ranks), filled))
+    return whole.select(*own, F.col("filled.ids").alias("ids"), *([F.col("filled.decoded").alias(decoded)] if decoded else []))
 
 
-def _decode(pieces, at: int, names: list[str]):
-    """Adds the bytes that the ids in column ``at`` stand for."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
-            piece = pieces.value.__getitem__
-            texts = [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
+def _declared(fields: list[T.StructField], *more: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), *more])
 
-    return rows
+
+def _pieces(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], into: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for in column ``into``; null ids give no bytes."""
     encoded = encoded.drop(into)
-    pieces = encoded.sparkSession.sparkContext.broadcast(_pieces(ranks))
-    rows = _decode(pieces, encoded.columns.index("ids"), [*encoded.columns, into])
+    at, names = encoded.columns.index("ids"), [*encoded.columns, into]
+    shared = encoded.sparkSession.sparkContext.broadcast(_pieces(ranks))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in _parts(whole)):
+            texts = [b"".join(map(shared.value.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
+
     return encoded.mapInArrow(rows, _declared(list(encoded.schema), f"`{into}` binary"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from velotrail.session import new_run_dir
 
@@ -29,3 +30,13 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
 def small_batches(frame: DataFrame) -> None:
     """From now on, the session of ``frame`` hands Python 8 MB of rows at a time, so that long texts don't pile up in a task."""
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns ``c0``, ``c1``, ..., so that no name of theirs clashes with a working column."""
+    return docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+
+
+def named(docs: DataFrame, without: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of ``numbered(docs)`` under their own names again, but for those in ``without``."""
+    return [F.col(f"c{k}").alias(name) for k, name in enumerate(docs.columns) if name not in without]
