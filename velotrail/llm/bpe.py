@@ -28,8 +28,8 @@ from velotrail.llm.storage import named, numbered, small_batches, stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# The vocabulary's own split pattern, with Unicode's white space spelt out.
-PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+# The vocabulary's own split pattern, with Unicode's white space spelt out. Letters come first, as most words are made of them.
+PATTERN = rf" ?\p{{L}}++|'(?:[stmd]|re|ve|ll)| ?\p{{N}}++| ?[^{SPACE}\p{{L}}\p{{N}}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 DICTIONARY_WORDS = 1_500_000
 FOLDED_BYTES = 96
 BUCKETS = 1 << 15
@@ -57,34 +57,41 @@ def _let(value: Column, use) -> Column:
 
 
 def fold_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of each word in an array of words of at most ``FOLDED_BYTES`` bytes; null for longer ones."""
-    nothing = F.array().cast("array<int>")
+    """Token ids of each word in an array of words of at most ``FOLDED_BYTES`` bytes; null for longer ones.
+
+    While a word is folded, an array has a number for each of its parts: where it starts, and
+    above that the rank of the pair that it forms with the next part. The least number is the
+    pair to merge, the first of equal ones, and only the pairs on either side get new ranks.
+    """
+    none = 1 << 40
 
     def encode(buckets: Column, word: Column) -> Column:
         def rank(token: Column) -> Column:
             return F.get(buckets, (F.crc32(token.cast("binary")) % BUCKETS).cast("int"))[token]
 
-        def merged(state: Column, _: Column) -> Column:
-            parts, pairs = state["parts"], state["pairs"]
+        def fold(name: Column) -> Column:
+            def start(parts: Column, k: Column) -> Column:
+                return F.coalesce(F.get(parts, k).bitwiseAND(F.lit(255)).cast("int"), F.length(name))
 
-            def merge(k: Column) -> Column:
-                """The first of the lowest pairs, the k-th from 1, becomes one part; only the pairs on either side of it get new ranks."""
-                def around(whole: Column) -> Column:
-                    return F.struct(
-                        F.concat(F.slice(parts, F.lit(1), k - 1), F.array(whole), F.slice(parts, k + 2, F.size(parts))).alias("parts"),
-                        F.concat(F.slice(pairs, F.lit(1), F.greatest(k - 2, F.lit(0))), F.when(k > 1, F.array(rank(F.concat(F.get(parts, k - 2), whole)))).otherwise(nothing),
-                                 F.when(k < F.size(pairs), F.array(rank(F.concat(whole, F.get(parts, k + 1))))).otherwise(nothing), F.slice(pairs, k + 2, F.size(pairs))).alias("pairs"))
+            def between(a: Column, b: Column) -> Column:
+                return F.substr(name, a + 1, b - a)
 
-                return _let(F.concat(F.get(parts, k - 1), F.get(parts, k)), around)
+            def paired(a: Column, middle: Column, b: Column) -> Column:
+                """The part from ``a`` to ``middle``, with the next one up to ``b``."""
+                return F.coalesce(F.when(middle < F.length(name), rank(between(a, b)).cast("long")), F.lit(none)) * 256 + a
 
-            lowest = F.array_min(pairs)
-            return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(pairs, lowest).cast("int"), merge))
+            def merged(parts: Column, _: Column) -> Column:
+                def merge(k: Column) -> Column:  # part k, from 0, takes in the next one
+                    return F.transform(F.filter(parts, lambda x, i: i != k + 1), lambda x, i: F.when(
+                        i == k, paired(start(parts, k), start(parts, k + 2), start(parts, k + 3))).when(
+                        i == k - 1, paired(start(parts, k - 1), start(parts, k), start(parts, k + 2))).otherwise(x))
 
-        def fold(name: Column) -> Column:
-            parts = F.split(name, "")
-            pairs = F.transform(F.sequence(F.lit(1), F.length(name) - 1), lambda k: rank(F.substr(name, k, F.lit(2))))
-            start = F.struct(parts.alias("parts"), pairs.alias("pairs"))
-            return F.transform(F.aggregate(F.sequence(F.lit(3), F.length(name) + 1), start, merged)["parts"], rank)
+                lowest = F.array_min(parts)
+                return F.when(lowest >= none * 256, parts).otherwise(_let((F.array_position(parts, lowest) - 1).cast("int"), merge))
+
+            letters = F.transform(F.sequence(F.lit(0), F.length(name) - 1), lambda k: paired(k, k + 1, k + 2))
+            return _let(F.aggregate(F.sequence(F.lit(2), F.length(name)), letters, merged),
+                        lambda parts: F.transform(parts, lambda x, i: rank(between(start(parts, i), start(parts, i + 1)))))
 
         return _let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda name: _let(
             rank(name), lambda whole: F.when(whole.isNotNull(), F.array(whole)).when(F.length(name) <= FOLDED_BYTES, fold(name))))
