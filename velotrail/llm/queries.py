@@ -63,7 +63,7 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids, by their CRC-32, is held out from learning."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
-    model = fit_toxicity(docs.filter(~held_out), _table(spark, base, "labels"))
+    model = fit_toxicity(docs, _table(spark, base, "labels").filter(~held_out))
     return model.rate(docs, into="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
