@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.storage import small_batches, stored
+from velotrail.llm.storage import named, numbered, small_batches, stored
 
 BLOCK_BYTES = 16 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -96,8 +96,8 @@ def find_test_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_c
     Null and empty texts have no words. Items without words are never found; repeated items
     count once, and one without an id is called ``null``. The items are broadcast while
     their text is at most ``block_bytes``; more of them are dealt into blocks of that size,
-    and the documents scanned once for each block. Columns of ``docs`` called like the
-    results are replaced.
+    and the documents scanned once for each block. An empty table gives an empty result.
+    Columns of ``docs`` called like the results are replaced.
     """
     small_batches(docs)
     spark = docs.sparkSession
@@ -116,6 +116,7 @@ def find_test_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_c
     return found.withColumnRenamed("_items", "items").drop("_hit")
 
 
-def without_test_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, **columns: str) -> DataFrame:
-    """The rows of ``docs`` in which no run of test words occurs, unchanged."""
-    return find_test_text(docs, benchmark, size, **columns).filter("n_hit = 0").select(*docs.columns)
+def without_test_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_col: str = "text", **columns: str) -> DataFrame:
+    """The rows of ``docs`` in which no run of test words occurs, unchanged; an empty table gives an empty result."""
+    found = find_test_text(numbered(docs), benchmark, size, text_col=f"c{docs.columns.index(text_col)}", **columns)
+    return found.filter("n_hit = 0").select(*named(docs))

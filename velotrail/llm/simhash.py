@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.llm.components import components
-from velotrail.llm.storage import small_batches, stored
+from velotrail.llm.storage import named, numbered, small_batches, stored
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 QUARTERS = range(0, 64, 16)
@@ -194,8 +194,8 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
     """
     _, groups = _groups(docs, shingle, radius, id_col, text_col)
     kept = stored(groups.select("root", "best").distinct().select(F.col("best.id").alias("_id"), F.col("best.version").alias("_version")), "simhash")
-    columns = docs.columns
+    rows = numbered(docs).withColumns({
+        "own": F.col(f"c{docs.columns.index(id_col)}").cast("long"), "text": F.xxhash64(f"c{docs.columns.index(text_col)}")})
     return (
-        docs.withColumns({"_own": F.col(id_col).cast("long"), "_text": F.xxhash64(text_col)})
-        .join(kept, F.col("_own").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_version")), "left_semi")
-        .dropDuplicates(["_own", "_text"]).select(*columns))
+        rows.join(kept, F.col("own").eqNullSafe(F.col("_id")) & (F.col("text") == F.col("_version")), "left_semi")
+        .dropDuplicates(["own", "text"]).select(*named(docs)))
