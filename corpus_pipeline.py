@@ -15,7 +15,7 @@ from velotrail.llm.bpe import encode_texts, read_ranks
 from velotrail.llm.decontaminate import without_test_text
 from velotrail.llm.line_dedup import without_repeated_passages
 from velotrail.llm.simhash import without_near_duplicates
-from velotrail.llm.storage import stored
+from velotrail.llm.storage import named, numbered, stored
 from velotrail.llm.toxicity import fit_toxicity
 from velotrail.session import table_path
 
@@ -23,7 +23,7 @@ from velotrail.session import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity model, learnt from all labels, does not call toxic."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(base, "labels")))
-    return model.rate(docs, into="_toxicity").filter("_toxicity < 0.5").select(*docs.columns)
+    return model.rate(numbered(docs), text_col=f"c{docs.columns.index('text')}", into="toxicity").filter("toxicity < 0.5").select(*named(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,8 +43,9 @@ def drop_test_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def to_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each document's token ids (four bytes each, lowest first), their number, and the text decoded from them."""
-    decoded = encode_texts(docs, read_ranks(), decoded="decoded")
-    return decoded.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "text": F.decode("decoded", "UTF-8")}).drop("decoded")
+    encoded = encode_texts(numbered(docs), read_ranks(), text_col=f"c{docs.columns.index('text')}", decoded="decoded")
+    return encoded.select(*named(docs, without=("text", "ids", "n_tokens")), "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
