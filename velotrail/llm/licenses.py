@@ -160,7 +160,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, ...]] | None = Non
     Words are runs of letters and digits without regard to the case of A-Z, counted from 0.
     A text without a notice, null and empty ones included, has an empty array. Templates
     are (name, text) or (name, text, words that must be found); those without words are never
-    found. Other columns are not read.
+    found. An empty table gives an empty result; other columns are not read.
     """
     small_batches(docs)
     scanner = Scanner(_templates() if templates is None else templates, coverage)

@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_c
 
     A rule fits its host and all subdomains where the path starts with the rule's. Where
     none fits, ``rule`` is null and ``verdict`` is ``default``. Of equally long rules the
-    first by name counts. Repeated pages are judged each; other columns are not read.
+    first by name counts. Repeated pages are judged each; an empty table gives an empty result, and
+    other columns are not read.
     """
     urls = pages.select(F.col(id_col), F.col(url_col).alias("_url"))
     host, path = host_and_path(F.col("_url"))
