@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 
 from support import sf_dir
 from velotrail.constants import AUGMENTATION_METHODS
-from velotrail.ml import windows
+from velotrail.ml import augment, windows
 from velotrail.ml.power_model import PowerModelSettings, pooled
-from velotrail.plans import power_model
+from velotrail.operators import spans
+from velotrail.plans import power, power_model
+
+
+@pytest.fixture(scope="module")
+def features(spark):
+    return power_model.split_features(spark, sf_dir("sf0.001")).persist()
 
 
 @pytest.mark.parametrize("methods", [AUGMENTATION_METHODS, ("time_warping", "noise"), ()])
-def test_summaries_equal_those_of_built_windows(spark, monkeypatch, methods):
+def test_summaries_equal_those_of_built_windows(spark, features, monkeypatch, methods):
     """Also where a ride is cut into many blocks and a batch ends within a ride."""
     monkeypatch.setattr(windows, "BLOCK", 140)
     monkeypatch.setattr(windows, "STEP", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    features = power_model.split_features(spark, sf_dir("sf0.001"))
     settings = PowerModelSettings(window_length=23, augmentation=methods)
     stats = power_model.train_statistics(features)
     try:
@@ -32,3 +37,29 @@ def test_summaries_equal_those_of_built_windows(spark, monkeypatch, methods):
     assert len(both) == len(got) == len(expected) > 0
     assert np.allclose(both["label_x"], both["label_y"])
     assert np.allclose(np.stack(both["pooled_x"]), np.stack(both["pooled_y"]), atol=1e-9)
+
+
+def test_augmented_windows_are_those_of_the_array_functions(spark, features):
+    base = sf_dir("sf0.001")
+    got = power_model.augment_training_windows(spark, base).toPandas()
+    settings = power_model.best_settings(spark, base, features)
+    built = power_model.scaled_windows(features, power_model.train_statistics(features), settings).filter("split = 'train'")
+    expected = augment.augment_windows(built, settings.augmentation).toPandas()
+    both = got.merge(expected, on=["activity_id", "end_seq"])
+    assert len(both) == len(got) == len(expected) > 0 and (both["method_x"] == both["method_y"]).all()
+    for a, b in zip(both["window_x"], both["window_y"]):
+        assert np.allclose(np.stack(a), np.stack(b), atol=1e-9)
+
+
+def test_more_samples_make_more_tasks(spark, monkeypatch):
+    """So that a task's memory does not grow with the table."""
+    base = sf_dir("sf0.001")
+    expected = sorted(power.power_features(spark, base).collect())
+    monkeypatch.setattr(spans, "SAMPLES_PER_TASK", 300)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = power.power_features(spark, base)
+        assert dealt.rdd.getNumPartitions() >= -(-spark.read.parquet(f"{base}/ride_samples.parquet").count() // 300)
+        assert sorted(dealt.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

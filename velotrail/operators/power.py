@@ -173,7 +173,8 @@ def _span_carries(rows: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: DataFrame | None = None,
-                           span_seconds: int = spans.SPAN_SECONDS, keep_span: bool = False, gaps: str = "fill") -> DataFrame:
+                           span_seconds: int = spans.SPAN_SECONDS, keep_span: bool = False, gaps: str = "fill",
+                           tasks: int | None = None) -> DataFrame:
     """The same rows as ``power_features``, computed per ride and time span.
 
     ``samples`` are typed with NaN as NULL (repeats allowed); ``wellness`` is the
@@ -186,7 +187,8 @@ def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: Data
     window pass computes the rolling means. No task holds more than one span of one
     ride. Each ride is taken to belong to one athlete. ``span_seconds`` must divide a
     day. With ``keep_span`` the span column stays, so later per-span windows
-    (``spans.training_windows``) need no new exchange.
+    (``spans.training_windows``) need no new exchange. ``tasks`` (see ``spans.tasks_for``)
+    keeps the memory of a task the same however many samples there are.
 
     With ``gaps="interpolate"`` the filled rows are checkpointed once under
     ``spark.checkpoint.dir``: the rolling means need the ends of earlier spans with their
@@ -196,7 +198,7 @@ def power_features_by_span(samples: DataFrame, wellness: DataFrame, events: Data
         raise ValueError(f"gaps must be 'fill' or 'interpolate', not {gaps!r}")
     if 86400 % span_seconds:
         raise ValueError("span_seconds must divide 86400 so that a span lies within one day")
-    records = spans.distinct_records(samples.select(*_SPAN_INPUT), span_seconds)
+    records = spans.distinct_records(samples.select(*_SPAN_INPUT), span_seconds, tasks)
     rows = _span_rows(records)
     carries = _span_carries(rows, _span_context(samples, wellness, events, span_seconds, fill=gaps == "fill"))
     joined = rows.join(carries, ["activity_id", spans.SPAN], "inner")

@@ -20,7 +20,8 @@ def feature_rows(spark: SparkSession, base: str, gaps: str = "fill") -> DataFram
     """Power features of every unplanned recorded ride (not written), computed per ride and time span."""
     shared_dir(spark)
     events = read_table(spark, base, "calendar_events")
-    return power.power_features_by_span(read_samples(spark, base), prepared_wellness(spark, base), events, gaps=gaps)
+    samples = read_samples(spark, base)
+    return power.power_features_by_span(samples, prepared_wellness(spark, base), events, gaps=gaps, tasks=spans.tasks_for(samples))
 
 
 def spanned_feature_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +32,9 @@ def spanned_feature_rows(spark: SparkSession, base: str) -> DataFrame:
     ``(activity_id, span)`` partitioning, so the windows need no new exchange.
     """
     shared_dir(spark)
-    features = power.power_features_by_span(read_samples(spark, base), prepared_wellness(spark, base),
-                                            read_table(spark, base, "calendar_events"), keep_span=True)
+    samples = read_samples(spark, base)
+    features = power.power_features_by_span(samples, prepared_wellness(spark, base), read_table(spark, base, "calendar_events"),
+                                            keep_span=True, tasks=spans.tasks_for(samples))
     return features.checkpoint(eager=True)
 
 
