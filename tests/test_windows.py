@@ -63,3 +63,8 @@ def test_more_samples_make_more_tasks(spark, monkeypatch):
         assert sorted(dealt.collect()) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_many_samples_go_to_small_tasks(spark):
+    """A task's share, and with it its memory, stays the same however many samples there are."""
+    assert [spans.tasks_for(spark.range(n)) for n in (100_000, 1_000_000, 10_000_000)] == [None, 20, 200]
